@@ -24,28 +24,28 @@ def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "param_docs")
 
 
-def genre_decay(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_genre_decay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Genre decay rates and floors: built-in defaults overridden by the
     stored genre-decay document."""
     return params.load_genre_decay(spark, _docs(spark, base_dir))
 
 
-def platform_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_platform_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country-by-platform market shares from the platform-weights document."""
     return params.load_platform_shares(_docs(spark, base_dir))
 
 
-def genre_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_genre_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Genre-by-platform affinity multipliers, each genre's default flagged."""
     return params.load_genre_affinity(_docs(spark, base_dir))
 
 
-def availability(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_availability(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which platforms each country's availability list names."""
     return params.load_availability(_docs(spark, base_dir))
 
 
-def duration_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_duration_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered view-duration rules and subscriber-ratio thresholds."""
     return params.load_duration_rules(_docs(spark, base_dir))
 
@@ -63,20 +63,20 @@ def event_impact_by_platform(spark: SparkSession, base_dir: str) -> DataFrame:
 def title_decay_curve(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     """Temporal decay factor and half-life of every catalogue title."""
     return predict.title_decay_curve(read_table(spark, base_dir, "title_master"),
-                                     genre_decay(spark, base_dir), as_of)
+                                     load_genre_decay(spark, base_dir), as_of)
 
 
 def platform_factor(spark: SparkSession, base_dir: str, region: str = REGION) -> DataFrame:
     """Platform reach, exclusivity, original and affinity multiplier per title."""
     return predict.platform_factor(read_table(spark, base_dir, "title_master"),
-                                   availability(spark, base_dir), genre_affinity(spark, base_dir), region)
+                                   load_availability(spark, base_dir), load_genre_affinity(spark, base_dir), region)
 
 
 def platform_share_lookup(spark: SparkSession, base_dir: str, countries: list[str] | None = None) -> DataFrame:
     """Market share of every title's platform in each listed country."""
     titles = read_table(spark, base_dir, "title_master").select("title_uid", "platform")
     rows = titles.withColumn("country", F.explode(F.array(*[F.lit(c) for c in (countries or SHARE_COUNTRIES)])))
-    out = lookups.platform_share(rows, platform_shares(spark, base_dir), F.col("country"), F.col("platform"))
+    out = lookups.platform_share(rows, load_platform_shares(spark, base_dir), F.col("country"), F.col("platform"))
     return out.select("title_uid", "country", "platform", "share")
 
 
@@ -86,9 +86,9 @@ def predict_title_views(spark: SparkSession, base_dir: str, region: str = REGION
         read_table(spark, base_dir, "title_master"),
         read_table(spark, base_dir, "seed_views"),
         read_table(spark, base_dir, "market_context"),
-        genre_decay(spark, base_dir),
-        availability(spark, base_dir),
-        genre_affinity(spark, base_dir),
+        load_genre_decay(spark, base_dir),
+        load_availability(spark, base_dir),
+        load_genre_affinity(spark, base_dir),
         region,
         as_of,
     )
