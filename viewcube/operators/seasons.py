@@ -140,7 +140,7 @@ def allocation_summary(shows: DataFrame, counts: DataFrame) -> DataFrame:
     tmdb = plain_number(F.col("tmdb_id")).try_cast("bigint")
     base = shows.withColumn("_need", need).withColumn("_tmdb", tmdb)
     base = base.join(counts, base["_tmdb"] == counts["_lk_key"], "left")
-    own = F.col("max_seasons") > 0
+    own = F.coalesce(F.col("max_seasons") > 0, F.lit(False))
     split = F.col("_need") == "needs_split"
     n = F.when(own, F.col("max_seasons")).when(F.col("_lk_n").isNotNull(), F.col("_lk_n")).otherwise(F.lit(1))
     seasons = F.sum(F.when(split, n.cast("bigint")))
