@@ -23,11 +23,11 @@ def test_format_imdb_id(spark):
 
 def test_parse_flexible_date(spark):
     values = ["03/04/2024", "2024-1-5", "January 5, 2024", "1850", "2024-02-30", "2024-01-15T10:00:00", "soon",
-              "2024/11/26", "16-01-2019", None]
+              "2024/11/26", "16-01-2019", "march  9,\t2021", None]
     got = _one(spark, tx.parse_flexible_date, values)
     assert got == [dt.date(2024, 4, 3), dt.date(2024, 1, 5), dt.date(2024, 1, 5), dt.date(1850, 1, 1),
                    dt.date(2024, 1, 1), dt.date(2024, 1, 1), None, dt.date(2024, 11, 26), dt.date(2019, 1, 16),
-                   None]
+                   dt.date(2021, 3, 9), None]
 
 
 def test_view_count_and_plain_number(spark):

@@ -151,7 +151,8 @@ def parse_flexible_date(c) -> Column:
     ymd_slash = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
     dmy_dash = r"^(\d{1,2})-(\d{1,2})-(\d{4})$"
     dmy_slash = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-    month_name = r"^([A-Za-z]+) (\d{1,2}), (\d{4})$"
+    # A space in the written form stands for any run of whitespace.
+    month_name = r"^([A-Za-z]+)\s+(\d{1,2}),\s+(\d{4})$"
     month_index = F.array_position(
         F.array(*[F.lit(m) for m in MONTHS]), F.lower(part(month_name, 1))
     ).cast("string")

@@ -48,6 +48,11 @@ def api_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
     return pl.flatten_rankings(_payloads(spark, base_dir))
 
 
+def ranking_collection_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One summary row over all stored period-ranking rows."""
+    return pl.ranking_collection_summary(pl.flatten_rankings(_payloads(spark, base_dir)))
+
+
 def api_platform_directory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Platform directory from company responses, one platform family excluded."""
     return pl.flatten_platforms(_payloads(spark, base_dir), ["netflix"])

@@ -23,25 +23,29 @@ STREAM_COLUMNS = ["title_id", "points", "chart_rank", "imdb_id", "tmdb_id", "col
 
 
 def landed_stream(spark: SparkSession, landing: str, schema: StructType, file_glob: str = "*.parquet",
-                  max_files: int = 1) -> DataFrame:
+                  max_files: int | None = None) -> DataFrame:
     """Raw chart rows of the Parquet files matching ``file_glob`` as they
-    land in the folder ``landing``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", file_glob)
-        .parquet(landing)
-    )
+    land in the folder ``landing``.
+
+    ``max_files`` caps the files of one micro-batch; left unset, Spark's own
+    batch sizing applies, so a backlog is taken in few large batches rather
+    than one batch per file (every batch of the upsert rewrites the date
+    partitions it touches, so fewer, larger batches rewrite less).
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(landing)
 
 
 def ingest_charts(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
-                  available_now: bool = True, file_glob: str = "*.parquet"):
+                  available_now: bool = True, file_glob: str = "*.parquet", max_files: int | None = None):
     """Conform landed chart files and append each to ``table`` once.
 
     With ``available_now`` the query processes what has landed and stops;
     otherwise it keeps running and the caller owns the returned query.
     """
-    raw = landed_stream(spark, landing, schema, file_glob)
+    raw = landed_stream(spark, landing, schema, file_glob, max_files)
     conformed = conform_feed(raw, F.current_timestamp())
     writer = (
         conformed.writeStream.format("parquet")
@@ -86,10 +90,10 @@ def _merge_batch(batch: DataFrame, table: str) -> None:
 
 
 def upsert_best_charts(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
-                       available_now: bool = True, file_glob: str = "*.parquet"):
+                       available_now: bool = True, file_glob: str = "*.parquet", max_files: int | None = None):
     """Maintain ``table`` as the best conformed record per chart key while
     chart files land; restart from ``checkpoint`` without duplicates."""
-    raw = landed_stream(spark, landing, schema, file_glob)
+    raw = landed_stream(spark, landing, schema, file_glob, max_files)
     writer = (
         raw.writeStream.foreachBatch(lambda df, _batch_id: _merge_batch(df, table))
         .option("checkpointLocation", checkpoint)
