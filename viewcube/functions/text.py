@@ -63,9 +63,15 @@ def literal_map(mapping: dict) -> Column:
     return F.create_map(*items)
 
 
+# The characters of the regular-expression class \s: space, tab, newline,
+# vertical tab, form feed and carriage return.
+WHITESPACE = " \t\n\u000b\f\r"
+
+
 def strip(c) -> Column:
-    """Remove leading and trailing whitespace, tabs and newlines included."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing whitespace, tabs and newlines included
+    (a plain character trim, cheaper than a regular expression)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c) -> Column:

@@ -110,15 +110,19 @@ def global_periods(quarterly: DataFrame) -> DataFrame:
     return q.unionByName(half_year_views(quarterly))
 
 
-def allocate_countries(global_rows: DataFrame, percent: dict[str, float] | None = None) -> DataFrame:
+def allocate_countries(global_rows: DataFrame, percent: dict[str, float] | None = None,
+                       only: list[str] | None = None) -> DataFrame:
     """One row per global row and territory: trunc(global x percent / 100).
 
-    The weights must sum to within 0.1 of 100.
+    The weights must sum to within 0.1 of 100. ``only`` keeps the named
+    territories, so callers that need a few cells do not fan out to all of
+    them and filter afterwards (a filter cannot move below the explode).
     """
     pct = percent or COUNTRY_PERCENT
     if abs(sum(pct.values()) - 100.0) > 0.1:
         raise ValueError(f"country percentages sum to {sum(pct.values())}, not 100")
-    arr = F.array(*[F.struct(F.lit(c).alias("country"), F.lit(p / 100.0).alias("f")) for c, p in pct.items()])
+    chosen = [(c, p) for c, p in pct.items() if only is None or c in only]
+    arr = F.array(*[F.struct(F.lit(c).alias("country"), F.lit(p / 100.0).alias("f")) for c, p in chosen])
     rows = global_rows.select("title_uid", "year", "period", "views", F.explode(arr).alias("c"))
     return rows.select("title_uid", "year", "period", F.col("c.country").alias("country"),
                        (F.col("views") * F.col("c.f")).try_cast("bigint").alias("views"))

@@ -107,20 +107,28 @@ def reconcile_platforms(spark: SparkSession, base_dir: str) -> DataFrame:
     return cube.reconcile_platforms(_platform_input(spark, base_dir), platform_views(spark, base_dir))
 
 
-def views_wide_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Chosen cube cells as one wide row per title."""
-    countries = country_views(spark, base_dir)
-    platforms = platform_views(spark, base_dir)
-    cells = {}
-    for name in WIDE_CELLS:
+def views_wide_export(spark: SparkSession, base_dir: str, cells: list[str] | None = None) -> DataFrame:
+    """Chosen cube cells as one wide row per title.
+
+    Each cell is computed from the global rows of its year and period for
+    its one territory (and, for platform cells, split across platforms), so
+    the export never builds the whole territory or platform cube just to
+    read a few cells from it. The rows of every title of the territory cube
+    are kept, with null cells where no row matches.
+    """
+    global_rows = _global(spark, base_dir)
+    docs = read_table(spark, base_dir, "param_docs")
+    genres = cube.title_genres(_titles(spark, base_dir))
+    shares, affinity = params.load_platform_shares(docs), params.load_genre_affinity(docs)
+    parts = {}
+    for name in cells or WIDE_CELLS:
         p = cube.parse_view_cell(name)
-        src = platforms if p["platform"] else countries
-        cond = (F.col("period") == p["period"]) & (F.col("year") == p["year"]) & \
-               (F.col("country") == p["country"].upper())
+        period_rows = global_rows.filter((F.col("period") == p["period"]) & (F.col("year") == p["year"]))
+        rows = cube.allocate_countries(period_rows, only=[p["country"].upper()])
         if p["platform"]:
-            cond = cond & (F.col("platform") == p["platform"])
-        cells[name] = src.filter(cond).select("title_uid", "views")
-    return cube.views_to_wide(cells, countries.select("title_uid"))
+            rows = cube.allocate_platforms(rows, genres, shares, affinity).filter(F.col("platform") == p["platform"])
+        parts[name] = rows.select("title_uid", "views")
+    return cube.views_to_wide(parts, global_rows.select("title_uid"))
 
 
 def views_long_import(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,12 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+def cluster_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Gather rows of the same output partition into few tasks before a
+    partitioned write.
+
+    Without this every task writes one file into every partition value it
+    holds (tasks x values small files). The ``rebalance`` hint lets adaptive
+    execution size the write tasks: small partition values are coalesced into
+    one file, and a value holding a large share of the rows is split over
+    several tasks instead of landing in one.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                  dynamic: bool = False) -> str:
     """Overwrite ``path`` with ``df`` as Snappy Parquet, optionally
-    partitioned so that readers can prune by those columns."""
+    partitioned so that readers can prune by those columns. With ``dynamic``
+    only the partition values present in ``df`` are replaced."""
     writer = df.write.mode("overwrite").option("compression", "snappy")
     if partition_by:
+        writer = cluster_for_write(df, partition_by).write.mode("overwrite").option("compression", "snappy")
         writer = writer.partitionBy(*partition_by)
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
     return path
 

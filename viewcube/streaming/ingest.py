@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewcube.operators.charts import CHART_KEYS, conform_feed, dedup_best_record
+from viewcube.sources.sinks import write_parquet
 
 STREAM_COLUMNS = ["title_id", "points", "chart_rank", "imdb_id", "tmdb_id", "collection_date", "country",
                   "platform", "content_type", "seq"]
@@ -63,30 +64,31 @@ def ingest_charts(spark: SparkSession, landing: str, schema: StructType, table:
 
 def _merge_batch(batch: DataFrame, table: str) -> None:
     spark = batch.sparkSession
-    best = dedup_best_record(conform_feed(batch, F.current_timestamp()))
-    dates = [r["collection_date"] for r in best.select("collection_date").distinct().collect()]
-    merged = best
+    # The batch's best records feed the date listing and the merge; keep
+    # them once instead of conforming and ranking the batch twice.
+    best = dedup_best_record(conform_feed(batch, F.current_timestamp())).persist()
     try:
-        existing = spark.read.parquet(table)
-    except Exception as exc:  # the table does not exist before the first batch
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) and "UNABLE_TO_INFER" not in str(exc):
-            raise
-        existing = None
-    if existing is not None:
-        known = [d for d in dates if d is not None]
-        cond = F.col("collection_date").isin(*known) if known else F.lit(False)
-        if None in dates:
-            cond = cond | F.col("collection_date").isNull()
-        touched = existing.filter(cond).drop("score")
-        merged = dedup_best_record(touched.unionByName(best.drop("score"), allowMissingColumns=True))
-    # Cut lineage from the files about to be replaced before overwriting them.
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("collection_date")
-        .parquet(table)
-    )
+        dates = [r["collection_date"] for r in best.select("collection_date").distinct().collect()]
+        merged = best
+        try:
+            existing = spark.read.parquet(table)
+        except Exception as exc:  # the table does not exist before the first batch
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) \
+                    and "UNABLE_TO_INFER" not in str(exc):
+                raise
+            existing = None
+        if existing is not None:
+            known = [d for d in dates if d is not None]
+            cond = F.col("collection_date").isin(*known) if known else F.lit(False)
+            if None in dates:
+                cond = cond | F.col("collection_date").isNull()
+            touched = existing.filter(cond).drop("score")
+            merged = dedup_best_record(touched.unionByName(best.drop("score"), allowMissingColumns=True))
+        # Cut lineage from the files about to be replaced before overwriting them.
+        merged = merged.checkpoint(eager=True)
+        write_parquet(merged, table, ["collection_date"], dynamic=True)
+    finally:
+        best.unpersist()
 
 
 def upsert_best_charts(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
