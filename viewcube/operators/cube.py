@@ -123,9 +123,12 @@ def allocate_countries(global_rows: DataFrame, percent: dict[str, float] | None
         raise ValueError(f"country percentages sum to {sum(pct.values())}, not 100")
     chosen = [(c, p) for c, p in pct.items() if only is None or c in only]
     arr = F.array(*[F.struct(F.lit(c).alias("country"), F.lit(p / 100.0).alias("f")) for c, p in chosen])
-    rows = global_rows.select("title_uid", "year", "period", "views", F.explode(arr).alias("c"))
+    # Columns beyond the cube keys (such as a title attribute joined on the
+    # smaller global rows) ride along to every territory row.
+    extra = [c for c in global_rows.columns if c not in {"title_uid", "year", "period", "views", "country"}]
+    rows = global_rows.select("title_uid", "year", "period", "views", *extra, F.explode(arr).alias("c"))
     return rows.select("title_uid", "year", "period", F.col("c.country").alias("country"),
-                       (F.col("views") * F.col("c.f")).try_cast("bigint").alias("views"))
+                       (F.col("views") * F.col("c.f")).try_cast("bigint").alias("views"), *extra)
 
 
 def rollup_regions(by_country: DataFrame, regions: dict[str, list[str]] | None = None) -> DataFrame:
@@ -180,11 +183,24 @@ def platform_split_table(country_genre: DataFrame, shares: DataFrame, affinity:
                        (F.lit(100.0) * F.col("_adj") / F.col("_total")).alias("percent"))
 
 
-def allocate_platforms(by_country: DataFrame, genres: DataFrame, shares: DataFrame, affinity: DataFrame) -> DataFrame:
+def allocate_platforms(by_country: DataFrame, genres: DataFrame, shares: DataFrame, affinity: DataFrame,
+                       territories: list[str] | None = None) -> DataFrame:
     """Split territory views across platforms by affinity-adjusted share:
-    views = trunc(country views x percent / 100)."""
-    rows = by_country.join(genres, "title_uid", "left")
-    pairs = rows.select("country", "genre").distinct()
+    views = trunc(country views x percent / 100).
+
+    Rows that already carry ``genre`` (joined before the territory fan-out,
+    on 18 times fewer rows) skip the join with ``genres``. The split table is
+    built from the vocabularies, every territory (default: the cube's 18)
+    times every genre of ``genres`` plus the missing genre, so checking its
+    size before broadcasting reads only the genre column, never the fact
+    rows.
+    """
+    rows = by_country if "genre" in by_country.columns else by_country.join(genres, "title_uid", "left")
+    names = territories or list(COUNTRY_PERCENT)
+    genre_keys = genres.select("genre").unionByName(
+        genres.sparkSession.range(1).select(F.lit(None).cast("string").alias("genre"))
+    ).distinct()
+    pairs = genre_keys.select(F.explode(F.array(*[F.lit(c) for c in names])).alias("country"), "genre")
     split = broadcast_if_small(platform_split_table(pairs, shares, affinity))
     split = split.select(F.col("country").alias("_c"), F.col("genre").alias("_gk"), "platform", "percent")
     j = rows.join(split, (F.col("country") == F.col("_c")) & F.col("genre").eqNullSafe(F.col("_gk")), "inner")

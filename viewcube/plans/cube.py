@@ -77,15 +77,20 @@ def region_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return cube.rollup_regions(country_views(spark, base_dir))
 
 
-def _platform_input(spark, base_dir):
-    return country_views(spark, base_dir).filter(F.col("year") == PLATFORM_YEAR)
+def _platform_input(spark, base_dir, with_genre: bool = False):
+    """Territory rows of the platform year. With ``with_genre`` each title's
+    genre is joined to the global rows before they fan out to territories."""
+    global_rows = _global(spark, base_dir).filter(F.col("year") == PLATFORM_YEAR)
+    if with_genre:
+        global_rows = global_rows.join(cube.title_genres(_titles(spark, base_dir)), "title_uid", "left")
+    return cube.allocate_countries(global_rows)
 
 
 def platform_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Territory views of 2025 split across platforms by adjusted share."""
     docs = read_table(spark, base_dir, "param_docs")
     return cube.allocate_platforms(
-        _platform_input(spark, base_dir), cube.title_genres(_titles(spark, base_dir)),
+        _platform_input(spark, base_dir, with_genre=True), cube.title_genres(_titles(spark, base_dir)),
         params.load_platform_shares(docs), params.load_genre_affinity(docs),
     )
 
@@ -124,6 +129,8 @@ def views_wide_export(spark: SparkSession, base_dir: str, cells: list[str] | Non
     for name in cells or WIDE_CELLS:
         p = cube.parse_view_cell(name)
         period_rows = global_rows.filter((F.col("period") == p["period"]) & (F.col("year") == p["year"]))
+        if p["platform"]:
+            period_rows = period_rows.join(genres, "title_uid", "left")
         rows = cube.allocate_countries(period_rows, only=[p["country"].upper()])
         if p["platform"]:
             rows = cube.allocate_platforms(rows, genres, shares, affinity).filter(F.col("platform") == p["platform"])
