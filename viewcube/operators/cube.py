@@ -183,27 +183,39 @@ def platform_split_table(country_genre: DataFrame, shares: DataFrame, affinity:
                        (F.lit(100.0) * F.col("_adj") / F.col("_total")).alias("percent"))
 
 
-def allocate_platforms(by_country: DataFrame, genres: DataFrame, shares: DataFrame, affinity: DataFrame,
-                       territories: list[str] | None = None) -> DataFrame:
+def allocate_platforms(by_country: DataFrame, genres: DataFrame, shares: DataFrame, affinity: DataFrame) -> DataFrame:
     """Split territory views across platforms by affinity-adjusted share:
     views = trunc(country views x percent / 100).
 
     Rows that already carry ``genre`` (joined before the territory fan-out,
     on 18 times fewer rows) skip the join with ``genres``. The split table is
-    built from the vocabularies, every territory (default: the cube's 18)
-    times every genre of ``genres`` plus the missing genre, so checking its
-    size before broadcasting reads only the genre column, never the fact
-    rows.
+    built from the vocabularies: every country of the share document plus
+    'ROW', times every genre of ``genres`` plus the missing genre. A row's
+    country is looked up as itself when the document has shares for it, else
+    as 'ROW'. Checking the table's size before broadcasting therefore reads
+    the genre column and the document, never the fact rows.
     """
     rows = by_country if "genre" in by_country.columns else by_country.join(genres, "title_uid", "left")
-    names = territories or list(COUNTRY_PERCENT)
+    known = normalized_shares(shares).select(F.col("country").alias("_known")).distinct()
+    share_countries = (
+        known.unionByName(known.sparkSession.range(1).select(F.lit("ROW").alias("_known")))
+        .agg(F.collect_set("_known").alias("_countries")).withColumn("_k", F.lit(1))
+    )
     genre_keys = genres.select("genre").unionByName(
         genres.sparkSession.range(1).select(F.lit(None).cast("string").alias("genre"))
     ).distinct()
-    pairs = genre_keys.select(F.explode(F.array(*[F.lit(c) for c in names])).alias("country"), "genre")
+    # One row holds the document's countries; a constant key attaches it to
+    # every genre before the explode.
+    pairs = (
+        genre_keys.withColumn("_k", F.lit(1)).join(F.broadcast(share_countries), "_k")
+        .select(F.explode("_countries").alias("country"), "genre")
+    )
     split = broadcast_if_small(platform_split_table(pairs, shares, affinity))
     split = split.select(F.col("country").alias("_c"), F.col("genre").alias("_gk"), "platform", "percent")
-    j = rows.join(split, (F.col("country") == F.col("_c")) & F.col("genre").eqNullSafe(F.col("_gk")), "inner")
+    rows = rows.join(F.broadcast(known), F.upper(F.col("country")) == F.col("_known"), "left").withColumn(
+        "_eff", F.when(F.col("_known").isNotNull(), F.col("_known")).otherwise(F.lit("ROW"))
+    )
+    j = rows.join(split, (F.col("_eff") == F.col("_c")) & F.col("genre").eqNullSafe(F.col("_gk")), "inner")
     return j.select("title_uid", "year", "period", "country", "platform", "percent",
                     (F.col("views") * (F.col("percent") / F.lit(100.0))).try_cast("bigint").alias("views"))
 
