@@ -109,3 +109,94 @@ def test_conform_matches_plain_python(spark, data_root, folder):
     want = collections.Counter(_expected(f"{base}/chart_feed.parquet"))
     assert sum(got.values()) == sum(want.values())
     assert got == want
+
+
+def _same(a, b):
+    """Both missing, or both present and equal up to summation order."""
+    return (a is None and b is None) or (a is not None and b is not None and abs(a - b) < 1e-6)
+
+
+def _rows(base):
+    return [dict(zip(COLUMNS, r)) for r in _expected(f"{base}/chart_feed.parquet")]
+
+
+def _score(r):
+    return (10.0 if r["imdb_id"] is not None else 0.0) + (5.0 if r["tmdb_id"] is not None else 0.0) \
+        + (r["points"] or 0.0) / 1000.0
+
+
+def _best(rows):
+    groups = {}
+    for r in rows:
+        k = (r["title_id"], r["collection_date"], r["country"], r["platform"])
+        cur = groups.get(k)
+        if cur is None or (_score(r), -r["seq"]) > (_score(cur), -cur["seq"]):
+            groups[k] = r
+    return list(groups.values())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_chart_jobs_match_plain_python(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    rows = _rows(base)
+
+    cols = ["title_id", "collection_date", "country", "platform", "points", "chart_rank", "imdb_id", "tmdb_id",
+            "title", "content_type", "source", "seq"]
+    best = _best(rows)
+    want = collections.Counter(tuple(r[c] for c in cols) + (_score(r),) for r in best)
+    got = collections.Counter(tuple(r) for r in charts.dedup_chart_observations(spark, base).collect())
+    assert got == want
+
+    first = {}
+    for r in rows:
+        k = (r["title_id"], r["platform"], r["country"], r["content_type"])
+        if k not in first or r["seq"] < first[k]["seq"]:
+            first[k] = r
+    fcols = ["title_id", "platform", "country", "content_type", "collection_date", "points", "chart_rank", "seq"]
+    want = collections.Counter(tuple(r[c] for c in fcols) for r in first.values())
+    got = collections.Counter(tuple(r) for r in charts.first_seen_chart_rows(spark, base).collect())
+    assert got == want
+
+    dates = [r["collection_date"] for r in rows if r["collection_date"] is not None]
+    miss = [sum(r[c] is None for r in rows) for c in ["title_id", "points", "chart_rank"]]
+    distinct = [len({r[c] for r in rows if r[c] is not None}) for c in ["title_id", "country", "platform"]]
+    want = (len(rows), *miss, not any(miss), *distinct, sum(r["imdb_id"] is not None for r in rows),
+            sum(r["tmdb_id"] is not None for r in rows), min(dates, default=None), max(dates, default=None))
+    assert tuple(charts.validate_chart_table(spark, base).collect()[0]) == want
+
+    distinct = [len({r[c] for r in rows if r[c] is not None}) for c in ["title_id", "platform", "country"]]
+    want = (len(rows), *distinct, sum(r["content_type"] == "movie" for r in rows),
+            sum(r["content_type"] == "tv_show" for r in rows), min(dates, default=None), max(dates, default=None))
+    assert tuple(charts.chart_collection_summary(spark, base).collect()[0]) == want
+
+    pivot_countries = ["US", "GB", "DE", "FR", "BR", "IN", "JP", "KR", "MX", "CA"]
+    cells = {}
+    for r in best:
+        if r["title_id"] is None or r["title"] is None or r["collection_date"] is None:
+            continue
+        d = r["collection_date"]
+        key = (r["title_id"], r["title"], f"q{(d.month - 1) // 3 + 1}_{d.year}")
+        cell = cells.setdefault(key, {})
+        if r["country"] in pivot_countries:
+            cell[r["country"]] = cell.get(r["country"], 0.0) + (r["points"] or 0.0)
+    want = {k: tuple(v.get(c) for c in pivot_countries) for k, v in cells.items()}
+    got = {tuple(r[:3]): tuple(r[3:]) for r in charts.chart_points_by_country(spark, base).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert all(_same(a, b) for a, b in zip(got[k], v)), k
+
+    start, end = dt.date(2025, 10, 1), dt.date(2025, 12, 31)
+    gcountries, gplatforms = ["US", "GB", "DE", "JP", "BR"], ["netflix", "hulu", "disney_plus", "max", "prime_video"]
+    seen = {(r["collection_date"], r["country"], r["platform"], r["content_type"]) for r in rows}
+    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    want = {(d, c, p, t) for d in days for c in gcountries for p in gplatforms for t in ["movie", "tv_show"]} - seen
+    got = {tuple(r) for r in charts.daily_coverage_gaps(spark, base).collect()}
+    assert got == want
+
+    monday = start - dt.timedelta(days=start.weekday())
+    weeks = [monday + dt.timedelta(days=7 * i) for i in range(((end - monday).days // 7) + 1)]
+    present = {(r["country"], r["platform"], r["collection_date"]) for r in rows if r["collection_date"] is not None}
+    want = {(w, c, p) for w in weeks for c in gcountries for p in gplatforms
+            if not any((c, p, w + dt.timedelta(days=i)) in present for i in range(7))}
+    got = {tuple(r) for r in charts.weekly_coverage_gaps(spark, base).collect()}
+    assert got == want
