@@ -1,15 +1,23 @@
 WITH betas(event_key, beta) AS (
     -- Share of viewing each known event takes away.
-    VALUES ('super_bowl', 0.45), ('fifa_world_cup_match', 0.52), ('fifa_world_cup_final', 0.52),
-           ('olympics_opening', 0.38), ('presidential_election', 0.28), ('royal_wedding_uk', 0.22),
-           ('academy_awards', 0.18), ('uefa_champions_final', 0.41), ('march_madness_final', 0.33),
-           ('new_years_eve', 0.35), ('christmas_day', 0.29)
+    VALUES ('super_bowl', 0.45::DOUBLE), ('fifa_world_cup_match', 0.52::DOUBLE), ('fifa_world_cup_final', 0.52::DOUBLE),
+           ('olympics_opening', 0.38::DOUBLE), ('presidential_election', 0.28::DOUBLE), ('royal_wedding_uk', 0.22::DOUBLE),
+           ('academy_awards', 0.18::DOUBLE), ('uefa_champions_final', 0.41::DOUBLE), ('march_madness_final', 0.33::DOUBLE),
+           ('new_years_eve', 0.35::DOUBLE), ('christmas_day', 0.29::DOUBLE)
+),
+beta_map AS (
+    SELECT map(list(event_key), list(beta)) AS m FROM betas
 ),
 known AS (
-    SELECT m.region, m.context_date, product(1 - b.beta) AS product
-    FROM market_context m, unnest(m.active_events) AS u(e)
-    JOIN betas b ON b.event_key = replace(replace(lower(u.e), ' ', '_'), '-', '_')
-    GROUP BY m.region, m.context_date
+    -- Multiply in list order, as a running product over the event list.
+    SELECT c.region, c.context_date,
+           list_reduce(list_prepend(1.0::DOUBLE, list_transform(
+               list_filter(list_transform(c.active_events,
+                                          lambda e: bm.m[replace(replace(lower(e), ' ', '_'), '-', '_')]),
+                           lambda b: b IS NOT NULL),
+               lambda b: 1.0::DOUBLE - b)), lambda acc, x: acc * x) AS product
+    FROM market_context c, beta_map bm
+    WHERE c.active_events IS NOT NULL
 ),
 f AS (
     SELECT m.region, m.context_date,
