@@ -12,8 +12,8 @@ SELECT count(*) AS rows,
        count(DISTINCT json_extract_string(d, '$.movie.data.id')) AS titles,
        count(DISTINCT platform) AS platforms,
        count(DISTINCT country) AS countries,
-       count(*) FILTER (WHERE TRY_CAST(TRY_CAST(trim(json_extract_string(d, '$.type')) AS DOUBLE) AS INTEGER) = 1) AS movies,
-       count(*) FILTER (WHERE TRY_CAST(TRY_CAST(trim(json_extract_string(d, '$.type')) AS DOUBLE) AS INTEGER) IS DISTINCT FROM 1) AS shows,
+       count(*) FILTER (WHERE TRY_CAST(trunc(TRY_CAST(trim(json_extract_string(d, '$.type')) AS DOUBLE)) AS INTEGER) = 1) AS movies,
+       count(*) FILTER (WHERE TRY_CAST(trunc(TRY_CAST(trim(json_extract_string(d, '$.type')) AS DOUBLE)) AS INTEGER) IS DISTINCT FROM 1) AS shows,
        min(TRY_CAST(json_extract_string(d, '$.date.from') AS DATE)) AS earliest,
        max(TRY_CAST(json_extract_string(d, '$.date.to') AS DATE)) AS latest
 FROM kept

@@ -7,7 +7,7 @@ titles AS (
     SELECT regexp_replace(trim(json_extract_string(d, '$.imdbId'), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
                           '\.0+$', '') AS imdb_text,
            trim(json_extract_string(d, '$.tmdbId'), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS tmdb_text,
-           TRY_CAST(TRY_CAST(trim(json_extract_string(d, '$.type')) AS DOUBLE) AS INTEGER) AS type_code
+           TRY_CAST(trunc(TRY_CAST(trim(json_extract_string(d, '$.type')) AS DOUBLE)) AS INTEGER) AS type_code
     FROM items
     WHERE d IS NOT NULL AND json_type(d) = 'OBJECT'
 )
