@@ -13,7 +13,7 @@ SQL_DIR = Path(__file__).parent
 # Jobs whose SQL states the same formulas but can agree only to machine
 # precision: the engines' exp and log1p differ in the last bit (DuckDB has no
 # log1p, so ln(1 + x) stands in). Tests compare these with a tolerance.
-MACHINE_PRECISION_ONLY = frozenset({"context_adjustment", "title_decay_curve"})
+MACHINE_PRECISION_ONLY = frozenset({"context_adjustment", "title_decay_curve", "weighted_view_value"})
 
 
 def oracle_queries(exact_only: bool = False) -> dict[str, str]:
