@@ -98,3 +98,33 @@ def test_season_allocation_matches_plain_python(spark, data_root, folder):
     want = collections.Counter(_allocate(shows, lenient_counts, 0.85, True))
     got = collections.Counter(tuple(r) for r in seasons.allocate_show_seasons_lenient(spark, base).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_season_reports_match_plain_python(spark, data_root, folder):
+    import hashlib
+
+    base = f"{data_root}/{folder}"
+    shows = [{k: _nn(v) for k, v in r.items()} for r in pd.read_parquet(f"{base}/show_totals.parquet").to_dict("records")]
+    lookup = pd.read_parquet(f"{base}/season_lookup.parquet")
+    lookup = lookup[lookup.number_of_seasons > 0].sort_values("seq")
+    counts = {int(k): int(v) for k, v in zip(lookup.tmdb_id, lookup.number_of_seasons)}
+    rows = _allocate(shows, counts, 0.8, False)
+
+    # Season rows created by a split (count_source set) of shows with more than one season.
+    created = [r for r in rows if r[6] is not None and r[5] > 1]
+    groups = collections.defaultdict(list)
+    for r in created:
+        groups[r[1]].append(r)
+    order = sorted(groups, key=lambda s: (-max(r[7] for r in groups[s]), groups[s][0][2], s))
+    want = collections.Counter((rank, s, r[2], r[0], r[4], r[7])
+                               for rank, s in enumerate(order[:3], start=1) for r in groups[s])
+    got = collections.Counter(tuple(r) for r in seasons.top_multi_season_titles(spark, base).collect())
+    assert got == want
+
+    want = collections.Counter(
+        (r[0], r[7], hashlib.md5(f"{r[0] or ''}{'' if r[7] is None else r[7]}".encode()).hexdigest()) for r in rows)
+    stamped = seasons.lineage_stamp(spark, base)
+    got = collections.Counter(tuple(r) for r in stamped.select("title_uid", "total_views", "row_hash").collect())
+    assert got == want
+    assert stamped.select("origin", "version").distinct().collect() == [("season_split", "v1")]
