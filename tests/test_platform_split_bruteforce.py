@@ -83,3 +83,25 @@ def test_platform_split_matches_plain_python(spark, data_root, folder):
         assert abs(got[k][1] - views) <= 1
         off_by_one += got[k][1] != views
     assert off_by_one <= max(1, len(want) // 1000)
+
+
+def test_platform_reconciliation_follows_its_rules(spark, small):
+    country_rows = cube.country_views(spark, small).filter("year = 2025").collect()
+    platform_rows = cube.platform_views(spark, small).collect()
+    totals = collections.defaultdict(int)
+    for r in country_rows:
+        totals[(r["year"], r["period"], r["country"])] += r["views"] or 0
+    split = collections.defaultdict(int)
+    for r in platform_rows:
+        split[(r["year"], r["period"], r["country"])] += r["views"] or 0
+    got = {tuple(r[:3]): tuple(r[3:]) for r in cube.reconcile_platforms(spark, small).collect()}
+    assert got.keys() == totals.keys()
+    for k, c in totals.items():
+        if k not in split:
+            assert got[k] == (c, None, None, "skipped")
+            continue
+        p = split[k]
+        diff = 100 * abs(c - p) / c if c > 0 else 0.0
+        assert got[k][:2] == (c, p)
+        assert got[k][2] == pytest.approx(diff, rel=1e-12, abs=1e-12)
+        assert got[k][3] == ("pass" if diff < 5 else "fail")
