@@ -25,3 +25,13 @@ def lower_ascii(text: Column) -> Column:
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     plain = F.octet_length(text) == F.length(text)
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
+
+
+def unit_key() -> Column:
+    """Key of a document, ``id:text hash``; rows with equal id and text share it."""
+    return F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.hex(F.xxhash64(F.coalesce("text", F.lit("")))))
+
+
+def unit_doc_id(unit: str = "unit") -> Column:
+    """The document id inside a key; null if the document has none."""
+    return F.split_part(F.col(unit), F.lit(":"), F.lit(1)).try_cast("long")

@@ -28,7 +28,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 # Whole runs of 32 or more are what remains of all runs after the length test.
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 SENSITIVE = re.compile(rf"(?i:{KEYWORDS}|credential|private|bearer|auth|signature|\bkey)", re.ASCII)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# Words alone are no candidates: a digit must be among the characters.
+CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]{0,64}[0-9])[A-Za-z0-9+/_=-]{16,}")
 # An identifier is a name that something is assigned to.
 IDENTIFIER = r"[A-Za-z_](?<![A-Za-z0-9_][A-Za-z_])([A-Za-z0-9_]*+)(?=[\"']?\x20{0,4}[:=])"
 DICTIONARY_BYTES = 16_384

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewcube.llm.common import stage
+from viewcube.llm.common import stage, unit_key
 from viewcube.sources.tables import read_table
 
 BLOCK_ROWS = 20_000
@@ -165,12 +165,6 @@ def plan_mix(
     )
 
 
-def unit_key() -> Column:
-    """Key of a document: its id, source and text, nulls told apart from texts."""
-    parts = [F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.hex(F.xxhash64("source", "text"))]
-    return F.concat_ws(":", *parts)
-
-
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` repeated or left out as :func:`plan_mix` decides; ``copy``
     numbers the copies of a document from 1."""
