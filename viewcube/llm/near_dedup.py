@@ -55,7 +55,7 @@ def _darts(elements: np.ndarray, weights: np.ndarray, top_rank: float) -> tuple[
         own, limit = elements[inside], weights[inside]
         low_r, high_r, ring = 0.0, FIRST_RANK, 0
         while low_r < top_rank:
-            seed = mix(own + STEP * np.uint64(1 + ring + 64 * layer))
+            seed = mix(own + np.uint64(int(STEP) * (1 + ring + 64 * layer) % 2**64))
             count = np.searchsorted(_poisson((high_w - low_w) * (high_r - low_r)), _unit_interval(seed))
             at = np.repeat(np.arange(len(own)), count)
             nth = np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)
