@@ -7,15 +7,16 @@ coordinate, and the earliest dart per coordinate enters the signature. One
 scatter thus fills all coordinates, instead of one hash per coordinate.
 
 Signatures are cut into bands, and texts that share a band may be similar.
-A bucket never expands into pairs: all of its texts are compared with its most
-central one, and only those that differ from it go on to another comparison.
-The comparison itself is exact.
+A bucket never expands into pairs: its texts are compared with its most central
+one, and those that no link joins yet with one other member at a time. The
+comparison itself is exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,8 @@ from viewcube.llm.words import STEP, mix, shingle_set, word_hashes
 from viewcube.sources.tables import read_table
 
 BANDS, ROWS = 32, 7
-FIRST_RANK = 1 / 64
+FIRST_RANK = 1 / 16
+TOGETHER = 256  # texts sketched at once; bounds the memory of a task
 
 
 @lru_cache(maxsize=256)
@@ -42,63 +44,74 @@ def _unit_interval(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(11)) * 2.0**-53
 
 
-def _darts(elements: np.ndarray, weights: np.ndarray, top_rank: float) -> tuple[np.ndarray, np.ndarray]:
-    """Ranks and identities of all darts below the weights and ``top_rank``.
+def _darts(elements: np.ndarray, weights: np.ndarray, top: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rank, identity and element of all darts below the weights and top ranks.
 
     The plane is cut into regions that double in size. A region's darts follow
     from its element alone, so equal elements throw equal darts in every text.
     """
-    ranks, names = [], []
+    found = []
     low_w, high_w, layer = 0.0, 1.0, 0
     while low_w < weights.max():
-        inside = weights > low_w
-        own, limit = elements[inside], weights[inside]
         low_r, high_r, ring = 0.0, FIRST_RANK, 0
-        while low_r < top_rank:
-            seed = mix(own + np.uint64(int(STEP) * (1 + ring + 64 * layer) % 2**64))
-            count = np.searchsorted(_poisson((high_w - low_w) * (high_r - low_r)), _unit_interval(seed))
-            at = np.repeat(np.arange(len(own)), count)
-            nth = np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)
+        while low_r < top.max():
+            own = np.flatnonzero((weights > low_w) & (top > low_r))
+            seed = mix(elements[own] + np.uint64(int(STEP) * (1 + ring + 64 * layer) % 2**64))
+            darts = np.searchsorted(_poisson((high_w - low_w) * (high_r - low_r)), _unit_interval(seed))
+            at = np.repeat(np.arange(len(own)), darts)
+            nth = np.arange(len(at)) - np.repeat(np.cumsum(darts) - darts, darts)
             dart = mix(seed[at] + STEP * (nth + 1).astype(np.uint64))
             rank = low_r + (high_r - low_r) * _unit_interval(dart)
             height = low_w + (high_w - low_w) * _unit_interval(mix(dart + STEP))
-            kept = (height < limit[at]) & (rank < top_rank)
-            ranks.append(rank[kept])
-            names.append(dart[kept])
+            at = own[at]
+            kept = (height < weights[at]) & (rank < top[at])
+            found.append((rank[kept], dart[kept], at[kept]))
             low_r, high_r, ring = high_r, 2 * high_r, ring + 1
         low_w, high_w, layer = high_w, 2 * high_w, layer + 1
-    return np.concatenate(ranks), np.concatenate(names)
-
-
-def signature(elements: np.ndarray, weights: np.ndarray | None = None, size: int = BANDS * ROWS) -> np.ndarray:
-    """Weighted minwise signature: two texts agree in a coordinate with the
-    probability of their weighted Jaccard similarity. Needs an element."""
-    weights = np.ones(len(elements)) if weights is None else np.asarray(weights, float)
-    wanted = size * (np.log(size) + 2)
-    while True:
-        rank, name = _darts(elements, weights, wanted / weights.sum())
-        coordinate = (mix(name ^ STEP) % np.uint64(size)).astype(int)
-        order = np.lexsort((rank, coordinate))
-        filled, first = np.unique(coordinate[order], return_index=True)
-        if len(filled) == size:
-            return name[order][first]
-        wanted *= 2
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def signatures(sets: list[np.ndarray], weights: list[np.ndarray] | None = None, size: int = BANDS * ROWS) -> np.ndarray:
+    """Weighted minwise signatures, one row per set: two sets agree in a
+    coordinate with the probability of their weighted Jaccard similarity. No
+    set may be empty. Without ``weights`` every element weighs 1."""
+    weights = [np.ones(len(s)) for s in sets] if weights is None else weights
+    result, wanted = np.zeros((len(sets), size), np.uint64), size * (np.log(size) + 2)
+    left = np.arange(len(sets))
+    while len(left):
+        owner = np.repeat(np.arange(len(left)), [len(sets[i]) for i in left])
+        top = np.array([wanted / weights[i].sum() for i in left])
+        rank, name, at = _darts(np.concatenate([sets[i] for i in left]), np.concatenate([weights[i] for i in left]), top[owner])
+        slot = owner[at] * size + (name % np.uint64(size)).astype(int)
+        order = np.argsort(rank)[::-1]
+        earliest = np.full(len(left) * size, -1)
+        earliest[slot[order]] = order  # the last write, of the smallest rank, stays
+        earliest = earliest.reshape(-1, size)
+        full = earliest.min(axis=1) >= 0
+        result[left[full]] = name[earliest[full]]
+        left, wanted = left[~full], 2 * wanted
+    return result
 
 
 def band_hashes(names: np.ndarray) -> np.ndarray:
-    total = np.zeros(BANDS, np.uint64)
-    for row in names.reshape(BANDS, ROWS).T:
-        total = mix((total + STEP) ^ row)
+    """One hash per band of each signature."""
+    bands = names.reshape(-1, BANDS, ROWS)
+    total = np.zeros(bands.shape[:2], np.uint64)
+    for row in range(ROWS):
+        total = mix((total + STEP) ^ bands[:, :, row])
     return total.view(np.int64)
 
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        bands = []
-        for words in word_hashes(batch["text"]):
-            elements = shingle_set(words)
-            bands.append(band_hashes(signature(elements)) if len(elements) else None)
-        yield pd.DataFrame({"unit": batch["unit"], "bands": bands})
+        for start in range(0, len(batch), TOGETHER):
+            part = batch.iloc[start : start + TOGETHER]
+            sets = [shingle_set(words) for words in word_hashes(part["text"])]
+            bands = np.full(len(part), None, object)
+            filled = [i for i, s in enumerate(sets) if len(s)]
+            for i, row in zip(filled, band_hashes(signatures([sets[i] for i in filled])), strict=True):
+                bands[i] = row
+            yield pd.DataFrame({"unit": part["unit"], "bands": bands})
 
 
 def _shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -125,6 +138,20 @@ def similar_pairs(pairs: DataFrame, shingles: DataFrame, threshold: float) -> Da
     )
 
 
+def _centers(members: DataFrame) -> DataFrame:
+    """The member of each bucket with the highest degree."""
+    top = members.groupBy("band", "bucket").agg(F.max(F.struct("degree", "node", "root")).alias("top"))
+    return top.select("band", "bucket", F.col("top.node").alias("center"), F.col("top.root").alias("center_root"))
+
+
+def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of the buckets that still hold several components."""
+    rooted = members.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    ends = rooted.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    kept = rooted.join(ends.select("band", "bucket"), ["band", "bucket"], "left_semi")
+    return stage(kept.select("band", "bucket", "node", "degree", "root"), "open_members")
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``unit``, ``doc_id`` and ``class_id`` of every document.
 
@@ -147,30 +174,31 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     shared = banded.groupBy("band", "bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stage(banded.join(shared, ["band", "bucket"]), "buckets")
     central = members.groupBy("node").agg(F.sum("size").alias("degree"))
-    open_members = stage(members.join(central, "node").select("band", "bucket", "node", "degree"), "open_members")
+    open_members = stage(members.join(central, "node").select("band", "bucket", "node", "degree", F.col("node").alias("root")), "open_members")
 
     wanted = central.select("node").join(nodes.select("node", "unit"), "node")
     wanted = stage(wanted, "compared_texts").withColumnRenamed("unit", "_unit")
     chosen = texts.join(wanted, F.col("unit") == F.col("_unit")).select("node", "text").dropDuplicates(["node"])
     shingles = stage(chosen.mapInPandas(_shingles, "node long, shingles array<long>"), "shingles")
 
-    links = None
-    while not open_members.isEmpty():
-        centers = open_members.groupBy("band", "bucket").agg(F.max(F.struct("degree", "node"))["node"].alias("center"))
-        tested = open_members.join(centers, ["band", "bucket"]).where("node <> center")
-        found = stage(similar_pairs(tested.select("node", "center").distinct(), shingles, threshold), "links")
-        links = found if links is None else links.unionByName(found)
-        rest = tested.join(found, ["node", "center"], "left_anti")
-        again = rest.groupBy("band", "bucket").agg(F.count("*").alias("left")).where("left > 1")
-        open_members = stage(
-            rest.join(again, ["band", "bucket"], "left_semi").select("band", "bucket", "node", "degree"), "open_members"
-        )
-    groups = sketch.select("node", "unit", "doc_id")
-    if links is None:
-        joined = groups.withColumn("root", F.col("node"))
-    else:
+    # First every text meets one center, that of its largest bucket, which joins
+    # most groups. What is still apart then meets another member of each of its
+    # buckets in turn, until a turn joins nothing more.
+    largest = members.groupBy("node").agg(F.max(F.struct("size", "band", "bucket")).alias("b")).select("node", "b.band", "b.bucket")
+    pairs = largest.join(_centers(open_members), ["band", "bucket"]).where("node <> center").select("node", "center")
+    links = stage(similar_pairs(pairs, shingles, threshold), "links")
+    found = links
+    for turn in count(1):
         roots = connected_components(links.toDF("a", "b"))
-        joined = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        if found.isEmpty():
+            break
+        open_members = _apart(open_members, roots)
+        mates = open_members.withColumn("degree", F.xxhash64(F.lit(turn), "band", "node"))
+        pairs = mates.join(_centers(mates), ["band", "bucket"]).where("root <> center_root").select("node", "center").distinct()
+        found = stage(similar_pairs(pairs, shingles, threshold), "links")
+        links = links.unionByName(found)
+    groups = sketch.select("node", "unit", "doc_id")
+    joined = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     joined = stage(joined, "near_duplicate_roots")
     classes = joined.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return joined.join(classes, "root").select("unit", "doc_id", "class_id")
