@@ -110,7 +110,8 @@ def _shared_runs(table: np.ndarray):
                 units.append(unit)
                 kept.append(np.where(inside, np.append(words, np.uint64(0)), np.uint64(0))[shown].view(np.int64))
                 seeds.append(np.unique(hashes[starts]).view(np.int64))
-            yield pd.DataFrame({"unit": units, "text": kept, "seeds": seeds})
+            if units:
+                yield pd.DataFrame({"unit": units, "text": kept, "seeds": seeds})
 
     return find
 

@@ -58,7 +58,10 @@ def disclosing_terms(texts: DataFrame, threshold: float = 0.9, min_contexts: int
     entity = texts.select("unit", "text", F.explode(personal_spans(F.col("text"))).alias("s"))
     before = F.substring(F.col("text"), F.greatest(F.col("s.start") - WINDOW, F.lit(0)) + 1, F.least("s.start", F.lit(WINDOW)))
     after = F.substring(F.col("text"), F.col("s.end") + 1, F.lit(WINDOW))
-    around = F.concat(F.regexp_replace(before, r"^\S*", ""), F.lit(" "), F.regexp_replace(after, r"\S*$", ""))
+    # A window that starts or ends inside the text may cut a word; that piece goes.
+    before = F.when(F.col("s.start") > WINDOW, F.regexp_replace(before, r"^\S*", "")).otherwise(before)
+    cut = F.length("text") > F.col("s.end") + WINDOW
+    around = F.concat(before, F.lit(" "), F.when(cut, F.regexp_replace(after, r"\S*$", "")).otherwise(after))
     for pattern in PATTERNS.values():
         around = F.regexp_replace(around, pattern, " ")
     entity = stage(

@@ -96,7 +96,7 @@ def find_license_sentences(docs: DataFrame, sentences: dict[str, str], cues: str
         "doc_id",
         F.explode(
             F.create_map(
-                F.lit("line"), F.split(text, rf"\s*\n\s*|{SENTENCE_END}"), F.lit("running"), F.split(text, SENTENCE_END)
+                F.lit("line"), F.split(text, rf"\s*\n\s*|{SENTENCE_END}"), F.lit("running"), F.split(text, rf"\n\s*\n|{SENTENCE_END}")
             )
         ).alias("reading", "pieces"),
     )
