@@ -90,14 +90,16 @@ def best_record_score() -> Column:
 
 
 def dedup_best_record(charts: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """One row per chart key with the highest score, ties by lowest seq.
+    """One row per chart key with the highest score, ties by lowest seq, then
+    by source where rows of several sources are stacked.
 
     Null keys group together. The result does not depend on row order or
     partitioning, and running it twice changes nothing.
     """
     keys = keys or CHART_KEYS
     scored = charts.withColumn("score", best_record_score())
-    w = Window.partitionBy(*keys).orderBy(F.desc("score"), F.asc("seq"))
+    ties = ["seq", "source"] if "source" in charts.columns else ["seq"]
+    w = Window.partitionBy(*keys).orderBy(F.desc("score"), *ties)
     return scored.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 

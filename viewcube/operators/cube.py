@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewcube.functions.text import normalize_genre, normalize_platform
-from viewcube.operators.lookups import broadcast_if_small, normalized_shares
+from viewcube.operators.lookups import normalized_shares
 
 # Statuses that mark a title as not yet released (exact, case-sensitive).
 UNRELEASED_STATUSES = ["Announced", "In Production", "Planned", "Upcoming", "Post Production", "Pilot",
@@ -210,7 +210,7 @@ def allocate_platforms(by_country: DataFrame, genres: DataFrame, shares: DataFra
         genre_keys.withColumn("_k", F.lit(1)).join(F.broadcast(share_countries), "_k")
         .select(F.explode("_countries").alias("country"), "genre")
     )
-    split = broadcast_if_small(platform_split_table(pairs, shares, affinity))
+    split = (platform_split_table(pairs, shares, affinity))
     split = split.select(F.col("country").alias("_c"), F.col("genre").alias("_gk"), "platform", "percent")
     rows = rows.join(F.broadcast(known), F.upper(F.col("country")) == F.col("_known"), "left").withColumn(
         "_eff", F.when(F.col("_known").isNotNull(), F.col("_known")).otherwise(F.lit("ROW"))
@@ -223,7 +223,7 @@ def allocate_platforms(by_country: DataFrame, genres: DataFrame, shares: DataFra
 def allocate_platforms_flat(by_country: DataFrame, shares: DataFrame) -> DataFrame:
     """Bulk split by raw market share: trunc(country views x share), with no
     affinity, renormalising or 'ROW' fallback."""
-    s = broadcast_if_small(normalized_shares(shares).select(F.col("country").alias("_c"), "platform", "share"))
+    s = (normalized_shares(shares).select(F.col("country").alias("_c"), "platform", "share"))
     j = by_country.join(s, F.col("country") == F.col("_c"), "inner")
     return j.select("title_uid", "year", "period", "country", "platform",
                     (F.col("views") * F.col("share")).try_cast("bigint").alias("views"))

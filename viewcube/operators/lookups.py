@@ -2,9 +2,8 @@
 
 Parameter tables (genre decay, shares, affinity, availability) have one row
 per genre, country or platform, so their size is bounded by those
-vocabularies, never by the fact data. They are still broadcast only behind
-an explicit size check (``broadcast_if_small``); above the bound the join
-falls back to a shuffle join chosen by the planner.
+vocabularies, never by the fact data. Whether a join broadcasts them is left
+to Spark, which knows their sizes when the query runs.
 """
 
 from __future__ import annotations
@@ -14,25 +13,11 @@ from pyspark.sql import functions as F
 
 from viewcube.functions.text import normalize_genre, normalize_platform
 
-# Row bound under which a parameter table is broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``limit`` rows.
-
-    The count runs on the (small) parameter table only. Larger inputs are
-    returned as they are and joined by shuffle.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def lookup_genre_decay(df: DataFrame, decay: DataFrame, genre_col: str = "genre") -> DataFrame:
     """Attach ``rate`` and ``floor`` for the normalised genre, else the
     'default' row."""
-    d = broadcast_if_small(decay.select(F.col("genre").alias("_g"), "weekly_rate", "floor"))
-    default = broadcast_if_small(
+    d = (decay.select(F.col("genre").alias("_g"), "weekly_rate", "floor"))
+    default = (
         decay.filter(F.col("genre") == "default").select(
             F.lit("default").alias("_dk"), F.col("weekly_rate").alias("_dr"), F.col("floor").alias("_df")
         )
@@ -52,7 +37,7 @@ def lookup_genre_decay(df: DataFrame, decay: DataFrame, genre_col: str = "genre"
 def availability_flag(df: DataFrame, availability: DataFrame, country: Column, platform_key: Column) -> DataFrame:
     """Add ``available``: true when the country's list names the platform (any
     case) or when the country has no list; an empty list means false."""
-    avail = broadcast_if_small(
+    avail = (
         availability.select(
             F.col("country").alias("_av_country"),
             F.transform("platforms", lambda p: F.lower(p)).alias("_av_platforms"),
@@ -70,7 +55,7 @@ def affinity_value(df: DataFrame, affinity: DataFrame, genre_key: Column, platfo
     """Add ``affinity``: the genre and platform pair, else (optionally) the
     genre's default, else 1.0. Keys are compared after normalising both
     sides; if normalised keys repeat, the largest value wins."""
-    pairs = broadcast_if_small(
+    pairs = (
         affinity.filter(~F.col("is_default"))
         .groupBy(normalize_genre(F.col("genre")).alias("_af_g"), normalize_platform(F.col("platform")).alias("_af_p"))
         .agg(F.max("affinity").alias("_af_pair"))
@@ -80,7 +65,7 @@ def affinity_value(df: DataFrame, affinity: DataFrame, genre_key: Column, platfo
     )
     value = F.col("_af_pair")
     if use_default:
-        defaults = broadcast_if_small(
+        defaults = (
             affinity.filter(F.col("is_default"))
             .groupBy(normalize_genre(F.col("genre")).alias("_afd_g"))
             .agg(F.max("affinity").alias("_af_def"))
@@ -108,8 +93,8 @@ def platform_share(df: DataFrame, shares: DataFrame, country: Column, platform:
     a country for which neither it nor 'ROW' has rows.
     """
     s = normalized_shares(shares)
-    countries = broadcast_if_small(s.select(F.col("country").alias("_ps_known")).distinct())
-    pairs = broadcast_if_small(s.select(
+    countries = (s.select(F.col("country").alias("_ps_known")).distinct())
+    pairs = (s.select(
         F.col("country").alias("_ps_c"), F.col("platform").alias("_ps_p"), F.col("share").alias("_ps_share")
     ))
     out = (

@@ -18,7 +18,6 @@ from viewcube.functions.text import literal_map, normalize_genre, normalize_plat
 from viewcube.operators.lookups import (
     affinity_value,
     availability_flag,
-    broadcast_if_small,
     lookup_genre_decay,
 )
 

@@ -14,17 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewcube.functions.text import plain_number, season_uid, view_count
-from viewcube.operators.lookups import broadcast_if_small
 
 # Territories that carry their own view measure, in column order.
 MEASURE_COUNTRIES = ["us", "ca", "gb", "de", "fr", "es", "it", "nl", "se", "cn", "in", "jp", "kr", "sg",
                      "br", "mx", "au", "hk", "ie", "ru", "tr", "row"]
 MEASURES = ["total_views"] + [f"views_{c}" for c in MEASURE_COUNTRIES]
 
-# Season counts up to this bound take their weights from a precomputed
-# table; larger counts use the closed-form expression.
-WEIGHT_TABLE_MAX_SEASONS = 200
-
 OUTPUT_COLUMNS = ["title_uid", "source_uid", "title", "title_type", "season_number", "max_seasons",
                   "count_source"] + MEASURES
 
@@ -45,20 +40,6 @@ def classify_season_need(shows: DataFrame) -> DataFrame:
                         season_need(F.col("title_type"), F.col("season_number")).alias("need"))
 
 
-def season_weights(spark: SparkSession, rate: float, max_n: int = WEIGHT_TABLE_MAX_SEASONS) -> DataFrame:
-    """Table ``(n, season, weight)`` of normalised decay weights.
-
-    Built once from the rule in Python so that every weight is bit-identical
-    to summing rate**i over the seasons; its size depends only on ``max_n``.
-    """
-    rows = []
-    for n in range(1, max_n + 1):
-        raw = [rate ** i for i in range(n)]
-        total = sum(raw)
-        rows += [(n, i + 1, w / total) for i, w in enumerate(raw)]
-    return spark.createDataFrame(rows, "n int, season int, weight double")
-
-
 def latest_positive_counts(lookup: DataFrame, key: str, count: str, seq: str = "seq") -> DataFrame:
     """One season count per key: the latest (highest seq) positive count."""
     return (
@@ -95,15 +76,12 @@ def allocate_seasons(spark: SparkSession, shows: DataFrame, counts: DataFrame, r
     parsed = {m: view_count(F.col(m)) if m in shows.columns else F.lit(None).cast("double") for m in MEASURES}
     base = base.withColumns({f"_p_{m}": parsed[m] for m in MEASURES})
 
+    # The sum of all season weights of a show, added up once per show.
+    powers = F.sequence(F.lit(0), F.greatest(F.col("_n"), F.lit(1)) - 1)
+    total = F.aggregate(powers, F.lit(0.0), lambda s, i: s + F.pow(F.lit(rate), i))
+    base = base.withColumn("_total", F.when(split, total))
     rows = base.withColumn("_season", F.explode(F.sequence(F.lit(1), F.greatest(F.col("_n"), F.lit(1)))))
-    weights = F.broadcast(season_weights(spark, rate))
-    rows = rows.join(
-        weights, (rows["_n"] == weights["n"]) & (rows["_season"] == weights["season"]), "left"
-    )
-    closed_form = (
-        F.pow(F.lit(rate), F.col("_season") - 1) * F.lit(1.0 - rate) / (F.lit(1.0) - F.pow(F.lit(rate), F.col("_n")))
-    )
-    weight = F.coalesce(F.col("weight"), closed_form)
+    weight = F.pow(F.lit(rate), F.col("_season") - 1) / F.col("_total")
 
     def measure(m: str) -> Column:
         v = F.col(f"_p_{m}")
@@ -186,7 +164,3 @@ def stamp_lineage(df: DataFrame, origin: str, version: str, run_ts) -> DataFrame
         "run_ts": ts,
         "row_hash": F.md5(key),
     })
-
-
-def broadcast_counts(counts: DataFrame) -> DataFrame:
-    return broadcast_if_small(counts)

@@ -219,7 +219,9 @@ def merged_chart_rows(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS)
     """Feed, API and page chart rows stacked, conformed and deduplicated."""
     feed = read_table(spark, base_dir, "chart_feed")
     api = ch.api_chart_rows(pl.flatten_daily_charts(_payloads(spark, base_dir)))
-    pages = ch.page_chart_rows(pg.extract_chart_tables(_pages(spark, base_dir)), 1 << 50)
+    html = _pages(spark, base_dir)
+    pages = pg.extract_chart_tables(html).unionByName(pg.extract_chart_cards(html), allowMissingColumns=True)
+    pages = ch.page_chart_rows(pages, 1 << 50)
     stacked = ch.union_sources(feed, api, pages)
     return ch.dedup_best_record(ch.conform_feed(stacked, run_ts))
 

@@ -16,7 +16,7 @@ DEFAULT_RUN_TS = _dt.datetime(2026, 1, 15, 0, 0, 0)
 
 
 def _counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return se.broadcast_counts(
+    return (
         se.latest_positive_counts(read_table(spark, base_dir, "season_lookup"), "tmdb_id", "number_of_seasons")
     )
 
@@ -24,7 +24,7 @@ def _counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def _api_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = pl.flatten_season_counts(read_table(spark, base_dir, "api_payloads"))
     counts = counts.filter(F.col("tmdb_id").isNotNull() & F.col("seasons").isNotNull())
-    return se.broadcast_counts(
+    return (
         counts.groupBy(F.col("tmdb_id").alias("_lk_key")).agg(F.max_by("seasons", "seq").alias("_lk_n"))
     )
 

@@ -7,6 +7,8 @@ filters and column pruning into the scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,16 +32,17 @@ def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 
 
 def newest_file(spark: SparkSession, folder: str, glob: str = "*.parquet") -> str:
-    """Path of the file with the newest modification time in ``folder``.
+    """Path of the file, or folder of part files, that matches ``glob`` in
+    ``folder`` and holds the newest modification time.
 
     Only the listing is read (``binaryFile`` with the content column pruned);
     ties go to the greatest path. No match is an error.
     """
+    suffix = glob.rsplit("*", 1)[-1]
     listing = (
         spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .load(folder)
-        .select("path", "modificationTime")
+        .load(f"{folder.rstrip('/')}/{glob}")
+        .select(F.regexp_extract("path", rf"^(.*?{re.escape(suffix)})(/.*)?$", 1).alias("path"), "modificationTime")
     )
     top = listing.orderBy(F.desc("modificationTime"), F.desc("path")).limit(1).collect()
     if not top:

@@ -25,18 +25,18 @@ STREAM_COLUMNS = ["title_id", "points", "chart_rank", "imdb_id", "tmdb_id", "col
 
 def landed_stream(spark: SparkSession, landing: str, schema: StructType, file_glob: str = "*.parquet",
                   max_files: int | None = None) -> DataFrame:
-    """Raw chart rows of the Parquet files matching ``file_glob`` as they
-    land in the folder ``landing``.
+    """Raw chart rows of the Parquet files, or folders of part files,
+    matching ``file_glob`` as they land in the folder ``landing``.
 
     ``max_files`` caps the files of one micro-batch; left unset, Spark's own
     batch sizing applies, so a backlog is taken in few large batches rather
     than one batch per file (every batch of the upsert rewrites the date
     partitions it touches, so fewer, larger batches rewrite less).
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(landing)
+    return reader.parquet(f"{landing.rstrip('/')}/{file_glob}")
 
 
 def ingest_charts(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
