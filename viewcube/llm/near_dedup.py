@@ -8,15 +8,14 @@ scatter thus fills all coordinates, instead of one hash per coordinate.
 
 Signatures are cut into bands, and texts that share a band may be similar.
 A bucket never expands into pairs: its texts are compared with its most central
-one, and those that no link joins yet with one other member at a time. The
-comparison itself is exact.
+one, and those that no link joins yet with a few other members. The comparison
+itself is exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -29,6 +28,7 @@ from viewcube.llm.words import STEP, mix, shingle_set, word_hashes
 from viewcube.sources.tables import read_table
 
 BANDS, ROWS = 32, 7
+MATES = 3
 FIRST_RANK = 1 / 16
 TOGETHER = 256  # texts sketched at once; bounds the memory of a task
 
@@ -138,10 +138,10 @@ def similar_pairs(pairs: DataFrame, shingles: DataFrame, threshold: float) -> Da
     )
 
 
-def _centers(members: DataFrame) -> DataFrame:
+def _centers(members: DataFrame, bucket: list[str]) -> DataFrame:
     """The member of each bucket with the highest degree."""
-    top = members.groupBy("band", "bucket").agg(F.max(F.struct("degree", "node", "root")).alias("top"))
-    return top.select("band", "bucket", F.col("top.node").alias("center"), F.col("top.root").alias("center_root"))
+    top = members.groupBy(bucket).agg(F.max(F.struct("degree", "node", "root")).alias("top"))
+    return top.select(*bucket, F.col("top.node").alias("center"), F.col("top.root").alias("center_root"))
 
 
 def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -182,21 +182,18 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     shingles = stage(chosen.mapInPandas(_shingles, "node long, shingles array<long>"), "shingles")
 
     # First every text meets one center, that of its largest bucket, which joins
-    # most groups. What is still apart then meets another member of each of its
-    # buckets in turn, until a turn joins nothing more.
+    # most groups. What is still apart then meets a few other members of each of
+    # its buckets, so two similar texts that miss each other in one meet in others.
     largest = members.groupBy("node").agg(F.max(F.struct("size", "band", "bucket")).alias("b")).select("node", "b.band", "b.bucket")
-    pairs = largest.join(_centers(open_members), ["band", "bucket"]).where("node <> center").select("node", "center")
+    pairs = largest.join(_centers(open_members, ["band", "bucket"]), ["band", "bucket"]).where("node <> center").select("node", "center")
     links = stage(similar_pairs(pairs, shingles, threshold), "links")
-    found = links
-    for turn in count(1):
-        roots = connected_components(links.toDF("a", "b"))
-        if found.isEmpty():
-            break
-        open_members = _apart(open_members, roots)
-        mates = open_members.withColumn("degree", F.xxhash64(F.lit(turn), "band", "node"))
-        pairs = mates.join(_centers(mates), ["band", "bucket"]).where("root <> center_root").select("node", "center").distinct()
-        found = stage(similar_pairs(pairs, shingles, threshold), "links")
-        links = links.unionByName(found)
+    open_members = _apart(open_members, connected_components(links.toDF("a", "b")))
+    turns = F.explode(F.sequence(F.lit(1), F.lit(MATES)))
+    mates = open_members.select("*", turns.alias("turn")).withColumn("degree", F.xxhash64("turn", "band", "node"))
+    bucket = ["turn", "band", "bucket"]
+    met = mates.join(_centers(mates, bucket), bucket).where("root <> center_root").select("node", "center").distinct()
+    links = links.unionByName(stage(similar_pairs(met, shingles, threshold), "links"))
+    roots = connected_components(links.toDF("a", "b"))
     groups = sketch.select("node", "unit", "doc_id")
     joined = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     joined = stage(joined, "near_duplicate_roots")

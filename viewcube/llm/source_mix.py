@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from viewcube.llm.common import stage, unit_key
 from viewcube.sources.tables import read_table
 
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 2_000
 WORD = r"[^\x20\x09-\x0D]+"
 EPS = 1e-9
 
