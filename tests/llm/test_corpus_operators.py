@@ -28,6 +28,29 @@ def test_near_duplicates_share_a_class(spark):
     assert {r["doc_id"] for r in near_dedup.drop_near_duplicates(docs).collect()} == {0, 10, 11, 13}
 
 
+def test_loose_copies_are_classed_by_every_similar_pair(spark):
+    # Made-up texts: copies of one text with ever more words replaced, so that
+    # many share a band with the others but only some are similar enough.
+    generator = np.random.default_rng(7)
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for n in range(60):
+        words = list(base)
+        for i in generator.choice(200, n // 6, replace=False):
+            words[i] = f"x{generator.integers(50)}"
+        texts.append(words)
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    root = list(range(60))
+    for a in range(60):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(docs).collect()}
+    assert got == dict(enumerate(root))
+    assert 1 < len(set(root)) < 60
+
+
 def test_signatures_estimate_weighted_similarity():
     one, two = np.arange(1, 401, dtype=np.uint64), np.arange(101, 501, dtype=np.uint64)
     a, b = near_dedup.signatures([one, two], [np.full(400, 2.0), np.full(400, 1.0)], size=2000)

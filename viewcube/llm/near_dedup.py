@@ -7,9 +7,11 @@ coordinate, and the earliest dart per coordinate enters the signature. One
 scatter thus fills all coordinates, instead of one hash per coordinate.
 
 Signatures are cut into bands, and texts that share a band may be similar.
-A bucket never expands into pairs: its texts are compared with its most central
-one, and those that no link joins yet with a few other members. The comparison
-itself is exact.
+A bucket does not expand into all pairs: its texts are compared with its most
+central one, then with a few other members, and at last every pair of members
+that no chain of links joins is compared. So a link is missed only where two
+similar texts share no band at all (one pair in 2,000 at a similarity of 0.8).
+The comparison itself is exact.
 """
 
 from __future__ import annotations
@@ -152,6 +154,43 @@ def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
     return stage(kept.select("band", "bucket", "node", "degree", "root"), "open_members")
 
 
+def _shareable(members: DataFrame, shingles: DataFrame) -> DataFrame:
+    """``total`` and ``shared`` shingles per member. Shared ones occur in
+    another member too, so no overlap can be larger than their number."""
+    own = shingles.join(members.select("node").distinct(), "node")
+    holders = own.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    lone = holders.agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("lone"))
+    total = own.select("node", F.size("shingles").alias("total")).join(lone, "node", "left")
+    return total.select("node", "total", (F.col("total") - F.coalesce("lone", F.lit(0))).alias("shared"))
+
+
+def _unjoined_pairs(members: DataFrame, nodes: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of bucket members in different components that can still be similar.
+
+    The centers are the members outside a bucket's largest component, so a
+    bucket that is joined but for a few texts yields few pairs, however large
+    it is. Pairs whose shared shingles cannot reach ``threshold`` are left out;
+    this bound is exact and holds most loose copies of a common text apart. A
+    pair comes from the first band that its texts share, and from no other.
+    """
+    bucket = ["band", "bucket"]
+    able = members.join(_shareable(members, shingles), "node").where(F.col("shared") >= threshold * F.col("total") - 1e-6)
+    able = able.join(nodes.select("node", "bands"), "node").select(*bucket, "node", "root", "total", "shared", "bands")
+    able = stage(able, "unjoined_members")
+    parts = able.groupBy(*bucket, "root").agg(F.count("*").alias("size"))
+    largest = parts.groupBy(*bucket).agg(F.max(F.struct("size", "root"))["root"].alias("largest"))
+    centers = able.join(largest, bucket).where("root <> largest").drop("largest")
+    centers = centers.toDF(*bucket, "center", "center_root", "center_total", "center_shared", "center_bands").join(largest, bucket)
+    common = F.least("shared", "center_shared") * (1 + threshold)
+    first = F.array_position(F.zip_with("bands", "center_bands", lambda a, b: a == b), True) - 1
+    return (
+        able.join(centers, bucket)
+        .where("root <> center_root and (root = largest or node < center)")
+        .where((common >= threshold * (F.col("total") + F.col("center_total")) - 1e-6) & (first == F.col("band")))
+        .select("node", "center")
+    )
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``unit``, ``doc_id`` and ``class_id`` of every document.
 
@@ -183,7 +222,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
 
     # First every text meets one center, that of its largest bucket, which joins
     # most groups. What is still apart then meets a few other members of each of
-    # its buckets, so two similar texts that miss each other in one meet in others.
+    # its buckets. Few texts are left for the comparison with all others.
     largest = members.groupBy("node").agg(F.max(F.struct("size", "band", "bucket")).alias("b")).select("node", "b.band", "b.bucket")
     pairs = largest.join(_centers(open_members, ["band", "bucket"]), ["band", "bucket"]).where("node <> center").select("node", "center")
     links = stage(similar_pairs(pairs, shingles, threshold), "links")
@@ -194,6 +233,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     met = mates.join(_centers(mates, bucket), bucket).where("root <> center_root").select("node", "center").distinct()
     links = links.unionByName(stage(similar_pairs(met, shingles, threshold), "links"))
     roots = connected_components(links.toDF("a", "b"))
+    rest = stage(_unjoined_pairs(_apart(open_members, roots), nodes, shingles, threshold), "unjoined_pairs")
+    last = stage(similar_pairs(rest, shingles, threshold), "links")
+    if not last.isEmpty():
+        roots = connected_components(links.unionByName(last).toDF("a", "b"))
     groups = sketch.select("node", "unit", "doc_id")
     joined = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     joined = stage(joined, "near_duplicate_roots")
