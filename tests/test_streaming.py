@@ -93,3 +93,29 @@ def test_upsert_replaces_only_with_a_better_record(spark, tmp_path):
     assert len(kept) == 1
     assert kept[0]["seq"] == 2 and kept[0]["imdb_id"] == "tt0000123"
     assert abs(kept[0]["score"] - 10.05) < 1e-9
+
+
+def test_upsert_survives_a_crash_while_a_batch_is_written(spark, small, tmp_path):
+    landing, table, ck = tmp_path / "landing", tmp_path / "table", tmp_path / "ck"
+    landing.mkdir()
+    land = _land(small, landing, "interleaved")
+    schema = spark.read.parquet(f"{small}/chart_feed.parquet").schema
+    land([0, 1])
+    ingest.upsert_best_charts(spark, str(landing), schema, str(table), str(ck))
+    land([2])
+    ingest.upsert_best_charts(spark, str(landing), schema, str(table), str(ck))
+
+    # The state after a crash in the second batch: its files are gone and it
+    # was never committed.
+    for file in [*table.glob("batch_id=1/*.parquet"), *(ck / "commits").glob("*1*")]:
+        file.unlink()
+    ingest.upsert_best_charts(spark, str(landing), schema, str(table), str(ck))
+
+    # The stream goes on with a compacted table.
+    compacted = str(tmp_path / "compacted")
+    ingest.compact_best_charts(spark, str(table), compacted)
+    land([3])
+    ingest.upsert_best_charts(spark, str(landing), schema, compacted, str(ck))
+    got = ingest.read_best_charts(spark, compacted)
+    want = dedup_best_record(conform_feed(spark.read.parquet(f"{small}/chart_feed.parquet"))).select(*got.columns)
+    assert _multiset(got) == _multiset(want)

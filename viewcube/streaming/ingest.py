@@ -3,11 +3,11 @@
 Raw chart files land in a folder. ``ingest_charts`` conforms every landed
 file and appends it once to a Parquet chart table; the file sink's commit
 log and the checkpoint make restarts neither repeat nor skip a file.
-``upsert_best_charts`` maintains the deduplicated chart table instead: each
-micro-batch is merged into the partitions (collection dates) it touches, and
-the merge keeps the best record per chart key. Because "best record" is a
-commutative, idempotent choice, replaying a batch after a failure, or
-receiving rows in any order, converges to the same table as the batch job.
+``upsert_best_charts`` maintains the best record per chart key instead: each
+micro-batch writes its own best records to a folder named by its batch id, and
+readers pick the best of all batches. A batch that is replayed after a failure
+replaces its own folder only, so rows of earlier batches are never at risk, and
+rows that arrive in any order give the same table as the batch job.
 """
 
 from __future__ import annotations
@@ -30,8 +30,7 @@ def landed_stream(spark: SparkSession, landing: str, schema: StructType, file_gl
 
     ``max_files`` caps the files of one micro-batch; left unset, Spark's own
     batch sizing applies, so a backlog is taken in few large batches rather
-    than one batch per file (every batch of the upsert rewrites the date
-    partitions it touches, so fewer, larger batches rewrite less).
+    than one batch per file.
     """
     reader = spark.readStream.schema(schema)
     if max_files is not None:
@@ -62,33 +61,9 @@ def ingest_charts(spark: SparkSession, landing: str, schema: StructType, table:
     return writer.start()
 
 
-def _merge_batch(batch: DataFrame, table: str) -> None:
-    spark = batch.sparkSession
-    # The batch's best records feed the date listing and the merge; keep
-    # them once instead of conforming and ranking the batch twice.
-    best = dedup_best_record(conform_feed(batch, F.current_timestamp())).persist()
-    try:
-        dates = [r["collection_date"] for r in best.select("collection_date").distinct().collect()]
-        merged = best
-        try:
-            existing = spark.read.parquet(table)
-        except Exception as exc:  # the table does not exist before the first batch
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) \
-                    and "UNABLE_TO_INFER" not in str(exc):
-                raise
-            existing = None
-        if existing is not None:
-            known = [d for d in dates if d is not None]
-            cond = F.col("collection_date").isin(*known) if known else F.lit(False)
-            if None in dates:
-                cond = cond | F.col("collection_date").isNull()
-            touched = existing.filter(cond).drop("score")
-            merged = dedup_best_record(touched.unionByName(best.drop("score"), allowMissingColumns=True))
-        # Cut lineage from the files about to be replaced before overwriting them.
-        merged = merged.checkpoint(eager=True)
-        write_parquet(merged, table, ["collection_date"], dynamic=True)
-    finally:
-        best.unpersist()
+def _write_batch(batch: DataFrame, table: str, batch_id: int) -> None:
+    best = dedup_best_record(conform_feed(batch, F.current_timestamp()))
+    write_parquet(best, f"{table}/batch_id={batch_id}")
 
 
 def upsert_best_charts(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
@@ -97,7 +72,7 @@ def upsert_best_charts(spark: SparkSession, landing: str, schema: StructType, ta
     chart files land; restart from ``checkpoint`` without duplicates."""
     raw = landed_stream(spark, landing, schema, file_glob, max_files)
     writer = (
-        raw.writeStream.foreachBatch(lambda df, _batch_id: _merge_batch(df, table))
+        raw.writeStream.foreachBatch(lambda df, batch_id: _write_batch(df, table, batch_id))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -107,6 +82,18 @@ def upsert_best_charts(spark: SparkSession, landing: str, schema: StructType, ta
     return writer.start()
 
 
+def _best_of_batches(spark: SparkSession, table: str) -> DataFrame:
+    return dedup_best_record(spark.read.parquet(table).drop("batch_id", "score"))
+
+
 def read_best_charts(spark: SparkSession, table: str) -> DataFrame:
     """The maintained table, one row per chart key."""
-    return spark.read.parquet(table).select(*CHART_KEYS, "points", "chart_rank", "imdb_id", "tmdb_id", "seq", "score")
+    best = _best_of_batches(spark, table)
+    return best.select(*CHART_KEYS, "points", "chart_rank", "imdb_id", "tmdb_id", "seq", "score")
+
+
+def compact_best_charts(spark: SparkSession, table: str, compacted: str) -> None:
+    """Write the best records of all batches of ``table`` as one batch of the
+    new table ``compacted``. The stopped stream can go on with ``compacted``
+    and its old checkpoint; ``table`` stays as it is."""
+    write_parquet(_best_of_batches(spark, table), f"{compacted}/batch_id=-1")
