@@ -297,22 +297,18 @@ def views_to_long(wide: DataFrame, key: str = "title_uid") -> DataFrame:
     return wide.select(key, F.inline(arr))
 
 
-def views_to_wide(cells: dict[str, DataFrame], titles: DataFrame) -> DataFrame:
-    """One row per title with one column per named cell.
+def views_to_wide(rows: DataFrame, cells: list[str], titles: DataFrame) -> DataFrame:
+    """One row per title with one column per named ``views_*`` cell.
 
-    ``cells`` maps an output column name to a DataFrame ``(title_uid,
-    views)`` of the rows that make up that cell; each cell is the sum of its
-    rows, null when none match. All cells are gathered with one union and one
-    aggregate, so the export costs a single shuffle.
+    ``rows`` holds cube rows of territories (null ``platform``) and platforms.
+    Each cell is the sum of its rows, null when none match. One pivot gathers
+    all cells, so their number changes neither the scans nor the shuffles.
     """
-    parts = [titles.select("title_uid", F.lit(None).cast("string").alias("_cell"),
-                           F.lit(None).cast("bigint").alias("views"))]
-    for name, df in cells.items():
-        parts.append(df.select("title_uid", F.lit(name).alias("_cell"), F.col("views").cast("bigint")))
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    return u.groupBy("title_uid").agg(*[F.sum(F.when(F.col("_cell") == n, F.col("views"))).alias(n) for n in cells])
+    name = F.concat_ws("_", F.lit("views"), "period", "year", F.lower("country"), "platform")
+    found = rows.select("title_uid", name.alias("_cell"), F.col("views").cast("bigint").alias("views"))
+    every = titles.select("title_uid", F.lit(None).cast("string").alias("_cell"), F.lit(None).cast("bigint").alias("views"))
+    kept = found.filter(F.col("_cell").isin(cells)).unionByName(every)
+    return kept.groupBy("title_uid").pivot("_cell", cells).agg(F.sum("views"))
 
 
 def pre_release_findings(long_rows: DataFrame, titles: DataFrame) -> DataFrame:

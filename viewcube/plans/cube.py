@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,27 +116,35 @@ def reconcile_platforms(spark: SparkSession, base_dir: str) -> DataFrame:
 def views_wide_export(spark: SparkSession, base_dir: str, cells: list[str] | None = None) -> DataFrame:
     """Chosen cube cells as one wide row per title.
 
-    Each cell is computed from the global rows of its year and period for
-    its one territory (and, for platform cells, split across platforms), so
-    the export never builds the whole territory or platform cube just to
-    read a few cells from it. The rows of every title of the territory cube
-    are kept, with null cells where no row matches.
+    The global rows of the needed periods fan out once to the needed
+    territories, and once more to platforms if any cell names one. The rows of
+    every title of the territory cube are kept, with null cells where no row
+    matches.
     """
+    names = cells or WIDE_CELLS
+    parsed = [cube.parse_view_cell(name) for name in names]
     global_rows = _global(spark, base_dir)
-    docs = read_table(spark, base_dir, "param_docs")
-    genres = cube.title_genres(_titles(spark, base_dir))
-    shares, affinity = params.load_platform_shares(docs), params.load_genre_affinity(docs)
-    parts = {}
-    for name in cells or WIDE_CELLS:
-        p = cube.parse_view_cell(name)
-        period_rows = global_rows.filter((F.col("period") == p["period"]) & (F.col("year") == p["year"]))
-        if p["platform"]:
-            period_rows = period_rows.join(genres, "title_uid", "left")
-        rows = cube.allocate_countries(period_rows, only=[p["country"].upper()])
-        if p["platform"]:
-            rows = cube.allocate_platforms(rows, genres, shares, affinity).filter(F.col("platform") == p["platform"])
-        parts[name] = rows.select("title_uid", "views")
-    return cube.views_to_wide(parts, global_rows.select("title_uid"))
+
+    def territories(wanted, rows):
+        periods = sorted({f"{p['year']}{p['period']}" for p in wanted})
+        rows = rows.filter(F.concat("year", "period").isin(periods))
+        return cube.allocate_countries(rows, only=sorted({p["country"].upper() for p in wanted}))
+
+    columns = ["title_uid", "year", "period", "country", "platform", "views"]
+    by_country = [p for p in parsed if not p["platform"]]
+    by_platform = [p for p in parsed if p["platform"]]
+    parts = []
+    if by_country:
+        parts.append(territories(by_country, global_rows).withColumn("platform", F.lit(None).cast("string")))
+    if by_platform:
+        docs = read_table(spark, base_dir, "param_docs")
+        genres = cube.title_genres(_titles(spark, base_dir))
+        parts.append(cube.allocate_platforms(
+            territories(by_platform, global_rows.join(genres, "title_uid", "left")), genres,
+            params.load_platform_shares(docs), params.load_genre_affinity(docs),
+        ))
+    rows = reduce(DataFrame.unionByName, [part.select(columns) for part in parts])
+    return cube.views_to_wide(rows, names, global_rows.select("title_uid"))
 
 
 def views_long_import(spark: SparkSession, base_dir: str) -> DataFrame:
