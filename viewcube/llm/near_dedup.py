@@ -154,40 +154,49 @@ def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
     return stage(kept.select("band", "bucket", "node", "degree", "root"), "open_members")
 
 
-def _shareable(members: DataFrame, shingles: DataFrame) -> DataFrame:
-    """``total`` and ``shared`` shingles per member. Shared ones occur in
-    another member too, so no overlap can be larger than their number."""
-    own = shingles.join(members.select("node").distinct(), "node")
-    holders = own.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    lone = holders.agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("lone"))
-    total = own.select("node", F.size("shingles").alias("total")).join(lone, "node", "left")
-    return total.select("node", "total", (F.col("total") - F.coalesce("lone", F.lit(0))).alias("shared"))
-
-
-def _unjoined_pairs(members: DataFrame, nodes: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of bucket members in different components that can still be similar.
-
-    The centers are the members outside a bucket's largest component, so a
-    bucket that is joined but for a few texts yields few pairs, however large
-    it is. Pairs whose shared shingles cannot reach ``threshold`` are left out;
-    this bound is exact and holds most loose copies of a common text apart. A
-    pair comes from the first band that its texts share, and from no other.
+def _rare_shingles(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """The rarest shingles of each member, as far as a similar text must share one.
+
+    Order the shingles of all texts from rare to common. If two texts must have
+    ``k`` shingles in common, they share one of the first ``total - k + 1`` of
+    each. ``k`` is at least ``threshold * total``, and for the shorter text of a
+    pair ``2 * threshold / (1 + threshold) * total``: its fewer shingles are
+    marked ``early``. Shingles of a single text come first and lead to no other
+    text, so only those behind them are returned; ``shared`` counts the others.
     """
-    bucket = ["band", "bucket"]
-    able = members.join(_shareable(members, shingles), "node").where(F.col("shared") >= threshold * F.col("total") - 1e-6)
-    able = able.join(nodes.select("node", "bands"), "node").select(*bucket, "node", "root", "total", "shared", "bands")
-    able = stage(able, "unjoined_members")
-    parts = able.groupBy(*bucket, "root").agg(F.count("*").alias("size"))
-    largest = parts.groupBy(*bucket).agg(F.max(F.struct("size", "root"))["root"].alias("largest"))
-    centers = able.join(largest, bucket).where("root <> largest").drop("largest")
-    centers = centers.toDF(*bucket, "center", "center_root", "center_total", "center_shared", "center_bands").join(largest, bucket)
-    common = F.least("shared", "center_shared") * (1 + threshold)
-    first = F.array_position(F.zip_with("bands", "center_bands", lambda a, b: a == b), True) - 1
+    own = shingles.join(members.select("node", "root").distinct(), "node")
+    each = own.select("node", "root", F.size("shingles").alias("total"), F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    ranked = each.join(common, "shingle").groupBy("node", "root", "total").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("known"))
+    shared = F.size("known")
+    last = shared - F.ceil(threshold * F.col("total") - 1e-6)
+    early = shared - F.ceil(2 * threshold / (1 + threshold) * F.col("total") - 1e-6)
+    rare = F.slice(F.col("known")["shingle"], F.lit(1), F.greatest(F.lit(0), last + 1).cast("int"))
+    placed = ranked.select("node", "root", "total", shared.alias("shared"), early.alias("early"), F.posexplode(rare).alias("place", "shingle"))
+    return placed.select("shingle", "node", "root", "total", "shared", (F.col("place") <= F.col("early")).alias("early"))
+
+
+def _unjoined_pairs(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of members in different components that can still be similar.
+
+    Such a pair shares one of its rarest shingles, which texts around a common
+    passage do not. The centers are the holders of a shingle outside its largest
+    component, so a group that is joined but for a few texts yields few pairs,
+    however large it is. Pairs whose shared shingles are too few are left out.
+    """
+    rare = stage(_rare_shingles(members, shingles, threshold), "rare_shingles")
+    parts = rare.groupBy("shingle", "root").agg(F.count("*").alias("size")).groupBy("shingle")
+    largest = parts.agg(F.max(F.struct("size", "root"))["root"].alias("largest"), F.count("*").alias("roots")).where("roots > 1").drop("roots")
+    centers = rare.join(largest, "shingle").where("root <> largest")
+    centers = centers.toDF("shingle", "center", "center_root", "center_total", "center_shared", "center_early", "largest")
+    both = F.col("total") + F.col("center_total")
     return (
-        able.join(centers, bucket)
+        rare.join(centers, "shingle")
         .where("root <> center_root and (root = largest or node < center)")
-        .where((common >= threshold * (F.col("total") + F.col("center_total")) - 1e-6) & (first == F.col("band")))
+        .where("(early and total <= center_total) or (center_early and center_total <= total)")
+        .where(F.least("total", "center_total", "shared", "center_shared") * (1 + threshold) >= threshold * both - 1e-6)
         .select("node", "center")
+        .distinct()
     )
 
 
@@ -233,7 +242,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     met = mates.join(_centers(mates, bucket), bucket).where("root <> center_root").select("node", "center").distinct()
     links = links.unionByName(stage(similar_pairs(met, shingles, threshold), "links"))
     roots = connected_components(links.toDF("a", "b"))
-    rest = stage(_unjoined_pairs(_apart(open_members, roots), nodes, shingles, threshold), "unjoined_pairs")
+    rest = stage(_unjoined_pairs(_apart(open_members, roots), shingles, threshold), "unjoined_pairs")
     last = stage(similar_pairs(rest, shingles, threshold), "links")
     if not last.isEmpty():
         roots = connected_components(links.unionByName(last).toDF("a", "b"))
