@@ -113,17 +113,20 @@ def platform_factor(titles: DataFrame, availability: DataFrame, affinity: DataFr
     return t.select("title_uid", *cols, "platform", available.alias("available"), factor.alias("factor"))
 
 
-def select_context(contexts: DataFrame, region: str, as_of) -> DataFrame:
-    """The region's context row with the latest date not after ``as_of``."""
-    c = contexts.filter((F.col("region") == region) & (F.col("context_date") <= _date(as_of)))
+def select_context(contexts: DataFrame, region: str | None, as_of) -> DataFrame:
+    """Each region's context row with the latest date not after ``as_of``; of
+    one region only if it is named."""
+    wanted = F.col("region").isNotNull() if region is None else F.col("region") == region
+    c = contexts.filter(wanted & (F.col("context_date") <= _date(as_of)))
     return c.groupBy("region").agg(F.max_by(F.struct(*c.columns), "context_date").alias("c")).select("c.*")
 
 
 def predict_views(titles: DataFrame, base_views: DataFrame, contexts: DataFrame, decay: DataFrame,
-                  availability: DataFrame, affinity: DataFrame, region: str, as_of) -> DataFrame:
+                  availability: DataFrame, affinity: DataFrame, region: str | None, as_of) -> DataFrame:
     """Predicted views, hours and band for every title with positive base
-    views under one region's context (the latest context row not after
-    ``as_of``). Repeated title keys multiply, as in any inner join."""
+    views under the region's context (the latest context row not after
+    ``as_of``), or in every region that has one if ``region`` is None.
+    Repeated title keys multiply, as in any inner join."""
     ctx = select_context(contexts, region, as_of)
     adj = context_adjustment(ctx).join(
         ctx.select("region", "context_date", "geopolitical_risk_index", "four_k_share"),
@@ -135,13 +138,14 @@ def predict_views(titles: DataFrame, base_views: DataFrame, contexts: DataFrame,
         fx.experience_factor("four_k_share").alias("experience"),
     )
     selected = titles.join(base_views.filter(F.col("base_views") > 0), "title_uid", "inner")
+    # All regions in one row, so that titles fan out without a shuffle.
+    regions = adj.agg(F.collect_list(F.struct(*adj.columns)).alias("_regions")).withColumn("_one", F.lit(1))
+    fanned = selected.drop(*adj.columns).withColumn("_one", F.lit(1)).join(F.broadcast(regions), "_one").select("*", F.inline("_regions"))
     pf = platform_factor(
-        selected, availability, affinity, region,
-        keep=["base_views", "primary_genre", "premiere_date", "runtime_minutes"],
+        fanned, availability, affinity, F.col("region"),
+        keep=["base_views", "primary_genre", "premiere_date", "runtime_minutes", *adj.columns],
     )
-    pf = lookup_genre_decay(pf.withColumn("genre", normalize_genre(F.col("primary_genre"))), decay, "genre")
-    # One context row for the region: an equi-join on the region key.
-    rows = pf.withColumn("region", F.lit(region)).join(F.broadcast(adj), "region", "inner")
+    rows = lookup_genre_decay(pf.withColumn("genre", normalize_genre(F.col("primary_genre"))), decay, "genre")
     weeks = F.datediff(F.col("context_date"), F.col("premiere_date")) / F.lit(7.0)
     decay_factor = F.when(F.col("premiere_date").isNull(), F.lit(1.0)).otherwise(
         fx.temporal_decay(weeks, "rate", "floor")

@@ -78,24 +78,31 @@ def region_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return cube.rollup_regions(country_views(spark, base_dir))
 
 
-def _platform_input(spark, base_dir, with_genre: bool = False):
-    """Territory rows of the platform year. With ``with_genre`` each title's
+def _platform_input(spark, base_dir, with_genre: bool = False, year: int | None = PLATFORM_YEAR):
+    """Territory rows of one year, or of all with None. With ``with_genre`` each title's
     genre is joined to the global rows before they fan out to territories."""
-    global_rows = _global(spark, base_dir).filter(F.col("year") == PLATFORM_YEAR)
+    global_rows = _global(spark, base_dir)
+    if year is not None:
+        global_rows = global_rows.filter(F.col("year") == year)
     if with_genre:
         global_rows = global_rows.join(cube.title_genres(_titles(spark, base_dir)), "title_uid", "left")
     return cube.allocate_countries(global_rows)
 
 
-def platform_views(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Territory views of 2025 split across platforms by adjusted share."""
+def platform_views(spark: SparkSession, base_dir: str, year: int | None = PLATFORM_YEAR) -> DataFrame:
+    """Territory views of one year split across platforms by adjusted share."""
     docs = read_table(spark, base_dir, "param_docs")
     return cube.allocate_platforms(
-        _platform_input(spark, base_dir, with_genre=True), cube.title_genres(_titles(spark, base_dir)),
+        _platform_input(spark, base_dir, with_genre=True, year=year), cube.title_genres(_titles(spark, base_dir)),
         params.load_platform_shares(docs), params.load_genre_affinity(docs),
     )
 
 
+def platform_cube_all_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Territory views of every year split across platforms by adjusted share."""
+    return platform_views(spark, base_dir, year=None)
+
+
 def platform_views_flat(spark: SparkSession, base_dir: str) -> DataFrame:
     """Territory views of 2025 split by raw market share."""
     docs = read_table(spark, base_dir, "param_docs")
@@ -172,7 +179,7 @@ def run_cube(spark: SparkSession, base_dir: str, out_dir: str) -> str:
     and period, and the reconciliation reports as JSON."""
     sinks.write_parquet(quarterly_global_views(spark, base_dir), f"{out_dir}/global", ["year", "period"])
     sinks.write_parquet(country_views(spark, base_dir), f"{out_dir}/country", ["year", "period"])
-    sinks.write_parquet(platform_views(spark, base_dir), f"{out_dir}/platform", ["year", "period"])
+    sinks.write_parquet(platform_cube_all_years(spark, base_dir), f"{out_dir}/platform", ["year", "period"])
     sinks.write_json_report(reconcile_countries(spark, base_dir), f"{out_dir}/reconcile_countries")
     sinks.write_json_report(reconcile_platforms(spark, base_dir), f"{out_dir}/reconcile_platforms")
     return out_dir

@@ -80,7 +80,7 @@ def platform_share_lookup(spark: SparkSession, base_dir: str, countries: list[st
     return out.select("title_uid", "country", "platform", "share")
 
 
-def predict_title_views(spark: SparkSession, base_dir: str, region: str = REGION, as_of=AS_OF) -> DataFrame:
+def predict_title_views(spark: SparkSession, base_dir: str, region: str | None = REGION, as_of=AS_OF) -> DataFrame:
     """Predicted views, hours and band of every title with base views."""
     return predict.predict_views(
         read_table(spark, base_dir, "title_master"),
@@ -94,13 +94,19 @@ def predict_title_views(spark: SparkSession, base_dir: str, region: str = REGION
     )
 
 
+def predict_views_all_regions(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    """Predicted views of every title in every region, each under its own context."""
+    return predict_title_views(spark, base_dir, None, as_of)
+
+
 def prediction_report(spark: SparkSession, base_dir: str, region: str = REGION, as_of=AS_OF) -> DataFrame:
     """Count, total views, total hours and mean views of a prediction run."""
     return predict.prediction_summary(predict_title_views(spark, base_dir, region, as_of))
 
 
-def run_prediction(spark: SparkSession, base_dir: str, out_dir: str, region: str = REGION, as_of=AS_OF) -> str:
-    """Write predictions (partitioned by quarter) and the JSON run report.
+def run_prediction(spark: SparkSession, base_dir: str, out_dir: str, region: str | None = REGION, as_of=AS_OF) -> str:
+    """Write predictions (partitioned by quarter) and the JSON run report, for
+    one region or, with None, for all.
 
     The predictions are written once and the report is computed from the
     written table, so the model is not evaluated twice.
@@ -109,7 +115,7 @@ def run_prediction(spark: SparkSession, base_dir: str, out_dir: str, region: str
     sinks.write_parquet(predict_title_views(spark, base_dir, region, as_of), pred_path, ["quarter"])
     written = spark.read.parquet(pred_path)
     summary = predict.prediction_summary(written).withColumns(
-        {"region": F.lit(region), "as_of": F.lit(str(as_of)).cast("date")}
+        {"region": F.lit(region).cast("string"), "as_of": F.lit(str(as_of)).cast("date")}
     )
     sinks.write_json_report(summary, f"{out_dir}/report", written)
     return out_dir

@@ -1,23 +1,26 @@
 """Engagement-report workbooks (``.xlsx``) read as Spark rows.
 
-Workbooks are listed and loaded with the ``binaryFile`` source, so every
-file is one record and Spark spreads the files over tasks. Inside a task the
-first sheet is read with the standard library (``zipfile`` and
-``xml.etree``): shared and inline strings, numbers and booleans become text
-cells keyed by the header row. Typing is left to Spark expressions.
+Every workbook is one record with its bytes, and Spark spreads the records over
+tasks. Inside a task the first sheet is read with the standard library:
+strings, numbers, booleans and dates become text cells keyed by the header
+row. Typing is left to Spark expressions.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
+import posixpath
 import re
 import sys
-import zipfile
 import xml.etree.ElementTree as ET
+import zipfile
+from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcube.functions.text import plain_number, strip
@@ -28,102 +31,121 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-_PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-_REF = re.compile(r"^([A-Z]+)(\d+)$")
-
-# Row of the column headers, counted from 0 (the sixth row).
-HEADER_ROW = 5
-
-
-def _column_index(letters: str) -> int:
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
-
-
-def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{_MAIN}t"))
-
-
-def first_sheet_rows(content: bytes) -> list[list[str | None]]:
-    """Cells of the workbook's first sheet as a list of rows of text."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        names = set(z.namelist())
-        wb = ET.fromstring(z.read("xl/workbook.xml"))
-        sheet = wb.find(f"{_MAIN}sheets/{_MAIN}sheet")
-        rid = sheet.get(f"{_REL}id") if sheet is not None else None
-        target = "worksheets/sheet1.xml"
-        if rid and "xl/_rels/workbook.xml.rels" in names:
-            rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-            for r in rels.iter(f"{_PKG}Relationship"):
-                if r.get("Id") == rid:
-                    target = r.get("Target").lstrip("/")
-                    break
-        path = target if target.startswith("xl/") else f"xl/{target}"
-        shared = []
-        if "xl/sharedStrings.xml" in names:
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.iter(f"{_MAIN}si")]
-        root = ET.fromstring(z.read(path))
-    rows: dict[int, dict[int, str | None]] = {}
-    for row in root.iter(f"{_MAIN}row"):
-        r_index = int(row.get("r")) - 1 if row.get("r") else len(rows)
-        cells = {}
-        for pos, c in enumerate(row.iter(f"{_MAIN}c")):
-            m = _REF.match(c.get("r") or "")
-            col = _column_index(m.group(1)) if m else pos
-            t = c.get("t")
-            v = c.find(f"{_MAIN}v")
-            if t == "inlineStr":
-                value = _text(c)
-            elif t == "s" and v is not None:
-                value = shared[int(v.text)]
-            else:
-                value = v.text if v is not None else None
-            cells[col] = value
-        rows[r_index] = cells
-    if not rows:
-        return []
-    width = max((max(c) + 1 for c in rows.values() if c), default=0)
-    return [[rows.get(i, {}).get(j) for j in range(width)] for i in range(max(rows) + 1)]
-
-
-def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx", header_row: int = HEADER_ROW) -> DataFrame:
-    """One row per data row of the first sheet of every workbook:
-    ``(path, row_number, cells)`` with ``cells`` a map from header to text.
-    A file that is not a readable workbook yields no rows."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
-
-    def parse(it):
-        for pdf in it:
-            out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
+_REF = re.compile(r"([A-Z]+)\d+")
+# Quoted text, bracketed colours and escaped letters of a number format.
+_FORMAT_TEXT = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
+
+HEADER_ROW = 6
+# Built-in number formats that show a date.
+DATE_FORMATS = {14, 15, 16, 17, 22, *range(27, 32), 36, *range(50, 55), 57, 58}
+
+
+def _part(book: zipfile.ZipFile, name: str) -> ET.Element | None:
+    return ET.fromstring(book.read(name)) if name in book.namelist() else None
+
+
+def _text(el: ET.Element) -> str:
+    """Text of a plain or rich string, without its reading aids."""
+    return "".join(t.text or "" for t in [*el.findall(f"{_MAIN}t"), *el.findall(f"{_MAIN}r/{_MAIN}t")])
+
+
+def _date_styles(styles: ET.Element | None) -> set[int]:
+    """Positions of the cell styles that show a number as a date."""
+    if styles is None:
+        return set()
+    custom = {int(f.get("numFmtId")): _FORMAT_TEXT.sub("", f.get("formatCode", "")).lower() for f in styles.iter(f"{_MAIN}numFmt")}
+    dates = DATE_FORMATS - custom.keys() | {i for i, code in custom.items() if "y" in code or "d" in code}
+    return {i for i, xf in enumerate(styles.findall(f"{_MAIN}cellXfs/{_MAIN}xf")) if int(xf.get("numFmtId", 0)) in dates}
+
+
+def _column(letters: str) -> int:
+    number = 0
+    for letter in letters:
+        number = 26 * number + ord(letter) - 64
+    return number
+
+
+def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
+    """Number and filled cells, by column, of each row of the first listed
+    sheet. Rows and columns count from 1. Dates are ISO text."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        workbook = _part(book, "xl/workbook.xml")
+        wanted = workbook.find(f"{_MAIN}sheets/{_MAIN}sheet").get(f"{_REL}id")
+        targets = {r.get("Id"): r.get("Target") for r in _part(book, "xl/_rels/workbook.xml.rels")}
+        sheet = _part(book, posixpath.join("/xl", targets[wanted])[1:])
+        strings = _part(book, "xl/sharedStrings.xml")
+        shared = [] if strings is None else [_text(s) for s in strings.findall(f"{_MAIN}si")]
+        dates = _date_styles(_part(book, "xl/styles.xml"))
+    settings = workbook.find(f"{_MAIN}workbookPr")
+    late = settings is not None and settings.get("date1904") in ("1", "true")
+    start = dt.datetime(1904, 1, 1) if late else dt.datetime(1899, 12, 30)
+
+    def value(cell: ET.Element) -> str | None:
+        kind, raw = cell.get("t", "n"), cell.findtext(f"{_MAIN}v")
+        if kind == "inlineStr":
+            return _text(cell.find(f"{_MAIN}is"))
+        if raw is None or kind == "e":
+            return None
+        if kind == "s":
+            return shared[int(raw)]
+        if kind == "d":
+            return raw[:10]
+        if kind == "n" and int(cell.get("s", 0)) in dates:
+            try:
+                return (start + dt.timedelta(days=float(raw))).date().isoformat()
+            except (OverflowError, ValueError):
+                return None
+        return format(Decimal(raw), "f") if kind == "n" and "E" in raw.upper() else raw
+
+    number = 0
+    for row in sheet.iter(f"{_MAIN}row"):
+        number, column, cells = int(row.get("r", number + 1)), 0, {}
+        for cell in row.findall(f"{_MAIN}c"):
+            place = _REF.fullmatch(cell.get("r", ""))
+            column = _column(place[1]) if place else column + 1
+            if (text := value(cell)) is not None:
+                cells[column] = text
+        yield number, cells
+
+
+def scan_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """``file_name`` and ``content`` of the workbooks in a folder."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    return files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")
+
+
+def read_workbooks(files: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
+    """``file_name``, ``row_number`` and ``cells`` (header to text) of every row
+    below the header. If a header occurs twice, its first column counts. A file
+    that is not a readable workbook yields no rows."""
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, content in zip(batch["file_name"], batch["content"], strict=True):
                 try:
-                    grid = first_sheet_rows(bytes(content))
-                except Exception:
-                    continue
-                if len(grid) <= header_row:
+                    rows = dict(first_sheet_rows(bytes(content)))
+                except Exception:  # damaged files fail in the archive, the XML or the references between parts
                     continue
-                header = [(h or "").strip() for h in grid[header_row]]
-                for i, row in enumerate(grid[header_row + 1:], start=header_row + 2):
-                    if all(v is None or str(v).strip() == "" for v in row):
-                        continue
-                    cells = {h: v for h, v in zip(header, row) if h}
-                    out.append({"path": path, "row_number": i, "cells": cells})
-            yield pd.DataFrame(out, columns=["path", "row_number", "cells"])
+                header = {}
+                for column, text in sorted(rows.get(header_row, {}).items()):
+                    header.setdefault(text.strip(), column)
+                found = [(name, n, {h: cells.get(c) for h, c in header.items()}) for n, cells in rows.items() if n > header_row]
+                yield pd.DataFrame(found, columns=["file_name", "row_number", "cells"])
+
+    return files.select("file_name", "content").mapInPandas(parse, "file_name string, row_number int, cells map<string,string>")
+
 
-    return files.mapInPandas(parse, "path string, row_number int, cells map<string,string>")
+def engagement_rows(rows: DataFrame) -> DataFrame:
+    """Title, release date, hours viewed and views of each row with a title."""
 
+    def number(header: str) -> Column:
+        return plain_number(F.replace(F.col("cells")[header], F.lit(","), F.lit("")))
 
-def engagement_truth_rows(rows: DataFrame) -> DataFrame:
-    """Truth rows of engagement reports: title uid, hours viewed, source
-    priority and report date, cast from the text cells."""
-    cell = F.col("cells")
+    day = strip(F.col("cells")["Release Date"])
     return rows.select(
-        "path", "row_number",
-        F.nullif(strip(cell["Title ID"]), F.lit("")).alias("title_uid"),
-        plain_number(cell["Hours Viewed"]).alias("hours_viewed"),
-        plain_number(cell["Source Priority"]).try_cast("int").alias("source_priority"),
-        F.try_to_date(strip(cell["Report Date"]), "yyyy-MM-dd").alias("report_date"),
-    )
+        "file_name", "row_number",
+        F.col("cells")["Title"].alias("title"),
+        F.when(day.rlike(r"^\d{4}-\d{2}-\d{2}$"), day.try_cast("date")).alias("release_date"),
+        number("Hours Viewed").alias("hours_viewed"),
+        number("Views").alias("views"),
+    ).where(strip(F.col("title")) != "")
