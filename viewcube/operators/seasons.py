@@ -110,6 +110,29 @@ def allocate_seasons(spark: SparkSession, shows: DataFrame, counts: DataFrame, r
     )
 
 
+def reconcile_seasons(shows: DataFrame, season_rows: DataFrame) -> DataFrame:
+    """Per split show and measure, the show's total against the sum of its seasons.
+
+    Each season may lose a part of one view to truncation, so a difference of
+    up to one view per season passes.
+    """
+
+    def by_measure(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+        return rows.unpivot(keys, MEASURES, "measure", value)
+
+    parsed = {m: view_count(F.col(m)) if m in shows.columns else F.lit(0.0) for m in MEASURES}
+    split = shows.where(season_need(F.col("title_type"), F.col("season_number")) == "needs_split").groupBy("title_uid")
+    totals = split.agg(*[F.sum(F.when(c > 0, c).otherwise(0.0)).alias(m) for m, c in parsed.items()])
+    parts = season_rows.where("count_source is not null").groupBy(F.col("source_uid").alias("title_uid"))
+    sums = parts.agg(F.count("*").cast("int").alias("seasons"), *[F.sum(m).alias(m) for m in MEASURES])
+    loss = F.col("show_total") - F.col("season_total")
+    return (
+        by_measure(totals, ["title_uid"], "show_total")
+        .join(by_measure(sums, ["title_uid", "seasons"], "season_total"), ["title_uid", "measure"])
+        .select("title_uid", "measure", "seasons", "show_total", "season_total", loss.alias("loss"), (F.abs(loss) <= F.col("seasons")).alias("passed"))
+    )
+
+
 def allocation_summary(shows: DataFrame, counts: DataFrame) -> DataFrame:
     """One-row summary of an allocation run, computed from the input rows
     and their season counts in a single aggregate (the output is never

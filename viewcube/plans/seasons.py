@@ -50,6 +50,11 @@ def season_allocation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return se.allocation_summary(read_table(spark, base_dir, "show_totals"), _counts(spark, base_dir))
 
 
+def season_split_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the seasons of every split show add up to the show, per measure."""
+    return se.reconcile_seasons(read_table(spark, base_dir, "show_totals"), allocate_show_seasons(spark, base_dir))
+
+
 def top_multi_season_titles(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """The k multi-season shows with the largest single-season views."""
     return se.top_multi_season_titles(allocate_show_seasons(spark, base_dir), k)
