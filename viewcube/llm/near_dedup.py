@@ -8,8 +8,8 @@ scatter thus fills all coordinates, instead of one hash per coordinate.
 
 Signatures are cut into bands, and texts that share a band may be similar.
 A bucket does not expand into all pairs: its texts are compared with its most
-central one, then with a few other members, and at last every pair of members
-that no chain of links joins is compared. So a link is missed only where two
+central one, then with a few other members. At last, all members that no chain
+of links joins are compared, save pairs whose rarest shingles rule it out. So a link is missed only where two
 similar texts share no band at all (one pair in 2,000 at a similarity of 0.8).
 The comparison itself is exact.
 """
