@@ -84,6 +84,24 @@ def test_toxic_texts_score_higher(spark):
     assert all(r["score"] < 0.5 for r in rows if r["doc_id"] >= 900) and len(rows) == 602
 
 
+def test_text_ratios_come_from_whole_words(spark):
+    # Made-up words and ratios: "abab" has letters of many contexts, "c" of one.
+    pad, end = toxicity.PAD, toxicity.END
+    runs = {w: [(pad * 5 + w + end)[i : i + 6] for i in range(len(w) + 1)] for w in ("abab", "c", "dé")}
+    ratio = {run: (-1.0) ** i * (i + 1) for i, run in enumerate(runs["abab"] + runs["c"])} | {pad * 5: 0.25}
+    whole = {w: sum(ratio.get(r, ratio.get(r[:5], 0.0)) for r in rs) for w, rs in runs.items()}
+    texts = {"a": "Abab c, c abab. DÉ", "b": "c", "d": None, "e": "dé dé abab"}
+    docs = spark.createDataFrame([*texts.items(), ("a", texts["a"])], "unit string, text string")
+    model = spark.createDataFrame(list(ratio.items()), "key string, ratio double")
+    for common in (1, 2, toxicity.COMMON):
+        rows = toxicity.text_ratios(docs, model, common).collect()
+        assert sorted(r["unit"] for r in rows) == ["a", "a", "b", "d", "e"]
+        for r in rows:
+            words = [whole[w.strip(",.")] for w in (texts[r["unit"]] or "").lower().split()]
+            assert r["mean_ratio"] == pytest.approx(sum(words) / max(1, len(words)))
+            assert r["peak_ratio"] == pytest.approx(max([0.0, *words])) and r["log_words"] == pytest.approx(np.log1p(len(words)))
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = [(i, prose(rng.randint(1, 60)), rng.choice(["a", "b", "b", "b", None]), "c") for i in range(900)]
     docs = spark.createDataFrame([*rows, (None, None, "a", "c"), (950, "", "b", "c")], SCHEMA)

@@ -11,11 +11,6 @@ probability on labelled texts that the models have not seen.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -29,8 +24,8 @@ ORDER = 6
 DISCOUNT = 0.75
 PAD, END = "\x01", "\x02"
 FOLDS = 5
-BLOCK_ROWS = 6_000_000
-WORD = re.compile(r"\w+")
+COMMON = 1_000_000
+WORD = r"[\p{L}\p{M}\p{N}_]+"
 FEATURES = ("mean_ratio", "peak_ratio", "log_words")
 
 
@@ -39,6 +34,17 @@ def fold_of(doc_id: Column) -> Column:
     return (F.crc32(doc_id.cast("string")) % FOLDS).cast("int")
 
 
+def _words(text: Column) -> Column:
+    """Lower-case words; the first and last may be empty."""
+    return F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}_]+")
+
+
+def _letter_runs(word: Column, order: int) -> Column:
+    """The run of ``order`` letters that ends at each letter and at the end of a word."""
+    padded = F.concat(F.lit(PAD * (order - 1)), word, F.lit(END))
+    return F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda i: F.substring(padded, i, F.lit(order)))
+
+
 def letter_grams(labelled: DataFrame, order: int = ORDER) -> DataFrame:
     """Counts of every run of ``order`` letters per class: ``gram``, ``t``, ``o``.
 
@@ -46,16 +52,14 @@ def letter_grams(labelled: DataFrame, order: int = ORDER) -> DataFrame:
     only different words are cut into letters.
     """
     words = (
-        labelled.select("toxic", F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}_]+")).alias("word"))
+        labelled.select("toxic", F.explode(_words(F.col("text"))).alias("word"))
         .where("word <> ''")
         .groupBy("word")
         .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o"))
     )
-    padded = F.concat(F.lit(PAD * (order - 1)), F.col("word"), F.lit(END))
     return (
-        words.select("t", "o", F.length("word").alias("n"), padded.alias("word"))
-        .select("t", "o", "word", F.explode(F.sequence(F.lit(1), F.col("n") + 1)).alias("i"))
-        .groupBy(F.substring(F.col("word"), F.col("i"), F.lit(order)).alias("gram"))
+        words.select("t", "o", F.explode(_letter_runs(F.col("word"), order)).alias("gram"))
+        .groupBy("gram")
         .agg(F.sum("t").alias("t"), F.sum("o").alias("o"))
     )
 
@@ -92,97 +96,63 @@ def log_ratios(grams: DataFrame, order: int = ORDER, discount: float = DISCOUNT)
     return runs.unionByName(unseen)
 
 
-def _hash_runs(letters: np.ndarray, order: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``order`` code points."""
-    total = np.zeros(len(letters) - order + 1, np.uint64)
-    for i in range(order):
-        total = (total ^ letters[i : len(letters) - order + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
-        total ^= total >> np.uint64(29)
-    return total
-
-
-def _letters(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-
-
-class LetterModel:
-    """Log ratios of one block of contexts, as sorted arrays."""
-
-    def __init__(self, keys: list[str], ratios: np.ndarray, order: int = ORDER):
-        self.order, self.tables = order, {}
-        length = np.fromiter(map(len, keys), int, len(keys))
-        for n in (order, order - 1):
-            chosen = np.flatnonzero(length == n)
-            hashes = _hash_runs(_letters("".join(keys[i] for i in chosen) or PAD * n), n)[::n][: len(chosen)]
-            place = np.argsort(hashes)
-            self.tables[n] = hashes[place], ratios[chosen][place].astype(np.float32)
-
-    def _find(self, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        keys, ratios = self.tables[n]
-        if not len(keys):
-            return np.zeros(len(hashes), bool), np.zeros(len(hashes))
-        at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-        return keys[at] == hashes, ratios[at]
-
-    def word_ratios(self, words: list[str]) -> np.ndarray:
-        """Log-likelihood ratio of each word: the sum over its letters."""
-        if not words:
-            return np.zeros(0)
-        lead = PAD * (self.order - 1)
-        text = _letters("".join(f"{lead}{w}{END}" for w in words))
-        seen, ratio = self._find(_hash_runs(text, self.order), self.order)
-        context_seen, context_ratio = self._find(_hash_runs(text[:-1], self.order - 1), self.order - 1)
-        value = np.where(seen, ratio, np.where(context_seen, context_ratio, 0.0))
-        value[text[self.order - 1 :] == ord(PAD)] = 0.0
-        size = np.fromiter(map(len, words), int, len(words)) + self.order
-        return np.add.reduceat(value, np.concatenate([[0], np.cumsum(size)[:-1]]))
-
-
-def _measure(model) -> callable:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            words = [WORD.findall(text.lower()) if text else [] for text in batch["text"]]
-            counts = np.fromiter(map(len, words), int, len(words))
-            flat = np.empty(int(counts.sum()), object)
-            flat[:] = [w for ws in words for w in ws]
-            codes, unique = pd.factorize(flat)
-            ratio = model.value.word_ratios(list(unique))[codes]
-            doc = np.repeat(np.arange(len(words)), counts)
-            peak = np.zeros(len(words))
-            np.maximum.at(peak, doc, ratio)
-            yield pd.DataFrame(
-                {"unit": batch["unit"], "total": np.bincount(doc, ratio, len(words)), "peak": peak, "words": counts}
-            )
-
-    return run
-
-
-def text_ratios(docs: DataFrame, model: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``FEATURES`` per ``unit`` of ``docs``.
-
-    The model grows with the labelled texts, so tasks never hold all of it:
-    contexts are dealt into blocks of at most about ``block_rows`` rows, each
-    block reads the texts once, and the parts of a text's ratio add up.
+def _gather(rows: DataFrame, owner: str, key: str, table: DataFrame, common: int) -> DataFrame:
+    """``total``, ``peak`` and number (``n``) of the ratios of each owner's keys.
+
+    ``table`` holds ``key``, ``ratio`` and ``uses``, its number of ``rows``. A
+    frequent key would fill a task of its own, so keys with at least one in
+    ``common`` rows, of which there are never more than ``common``, are sent to
+    every task. Only the rows of the others are shuffled.
     """
-    context = F.when(F.length("key") == ORDER, F.substring(F.col("key"), 1, ORDER - 1)).otherwise(F.col("key"))
-    blocks = max(1, -(-model.count() // block_rows))
-    parts = None
-    for block in range(blocks):
-        rows = model.where(F.pmod(F.xxhash64(context), F.lit(blocks)) == block).toArrow()
-        table = LetterModel(rows["key"].to_pylist(), rows["ratio"].to_numpy())
-        shared = docs.sparkSession.sparkContext.broadcast(table)
-        part = stage(docs.select("unit", "text").mapInPandas(_measure(shared), "unit string, total double, peak double, words long"), "ratios")
-        shared.destroy()
-        parts = part if parts is None else parts.unionByName(part)
-    whole = parts if blocks == 1 else parts.groupBy("unit").agg(
-        F.sum("total").alias("total"), F.max("peak").alias("peak"), F.max("words").alias("words")
+    size = table.agg(F.count("*").alias("keys"), F.sum("uses").alias("uses")).first()
+    if size["keys"] <= common:
+        parts = [rows.join(F.broadcast(table), key)]
+    else:
+        often = F.col("uses") * common >= size["uses"]
+        frequent, rare = table.where(often), table.where(~often)
+        others = rows.join(F.broadcast(frequent.select(key)), key, "left_anti")
+        parts = [rows.join(F.broadcast(frequent), key), others.join(rare, key)]
+    sums = [p.groupBy(owner).agg(F.sum("ratio").alias("total"), F.max("ratio").alias("peak"), F.count("*").alias("n")) for p in parts]
+    if len(sums) == 1:
+        return sums[0]
+    return sums[0].unionByName(sums[1]).groupBy(owner).agg(F.sum("total").alias("total"), F.max("peak").alias("peak"), F.sum("n").alias("n"))
+
+
+def word_ratios(words: DataFrame, model: DataFrame, common: int = COMMON) -> DataFrame:
+    """Log-likelihood ratio of each word, the sum over its letters: ``word``, ``ratio``."""
+    runs = words.select("word", F.explode(_letter_runs(F.col("word"), ORDER)).alias("gram"))
+    seen = model.select(F.col("key").alias("gram"), F.col("ratio").alias("seen"))
+    contexts = model.select(F.col("key").alias("head"), F.col("ratio").alias("unseen"))
+    grams = (
+        runs.groupBy("gram").agg(F.count("*").alias("uses"))
+        .join(seen, "gram", "left")
+        .withColumn("head", F.substring(F.col("gram"), 1, ORDER - 1))
+        .join(contexts, "head", "left")
+        .select("gram", "uses", F.coalesce("seen", "unseen", F.lit(0.0)).alias("ratio"))
     )
-    return whole.select(
+    return _gather(runs, "word", "gram", stage(grams, "run_ratios"), common).select("word", F.col("total").alias("ratio"))
+
+
+def text_ratios(docs: DataFrame, model: DataFrame, common: int = COMMON) -> DataFrame:
+    """``FEATURES`` per row of ``docs``, by its ``unit``.
+
+    Every different word is rated once, from all of its letters; texts then
+    look their words up. ``common`` bounds what a task holds of the ratios and
+    changes no result.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    tokens = docs.select("unit", F.explode(_words(text)).alias("word")).where("word <> ''")
+    words = stage(tokens.groupBy("word").agg(F.count("*").alias("uses")), "words")
+    rated = stage(words.join(word_ratios(words, model, common), "word"), "word_ratios")
+    found = _gather(tokens, "unit", "word", rated, common)
+    sizes = docs.select("unit", F.regexp_count(text, F.lit(WORD)).alias("words"))
+    whole = sizes.join(found, "unit", "left").select(
         "unit",
-        (F.col("total") / F.greatest("words", F.lit(1))).alias("mean_ratio"),
-        F.col("peak").alias("peak_ratio"),
+        F.coalesce(F.col("total") / F.col("n"), F.lit(0.0)).alias("mean_ratio"),
+        F.greatest("peak", F.lit(0.0)).alias("peak_ratio"),
         F.log1p("words").alias("log_words"),
     )
+    return stage(whole, "text_ratios")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
