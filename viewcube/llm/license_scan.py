@@ -9,6 +9,8 @@ while single sentences that several licences share prove nothing.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,8 +54,8 @@ SENTENCES = {
     "cc-by-sa-ref": "Licensed under CC BY-SA 4.0.",
 }
 
-# Rules: licence, then its sentences in order. A longer rule replaces a
-# shorter one of another licence that it contains.
+# Rules: licence, then its sentences in order. Where a longer rule matches, it
+# replaces a shorter one that matches some of the same sentences.
 RULES = (
     ("MIT", ("mit-ref",)),
     ("MIT", ("mit-licensed",)),
@@ -71,41 +73,48 @@ RULES = (
 )
 
 SENTENCE_END = r"(?<=[.!?:;])\s+"
+# Lines without letters and digits part paragraphs, also inside comments.
+PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
 # Every known sentence holds one of these; other texts need no reading.
 CUES = r"(?i)licen[cs]e|permi|redistribut|warrant|endorse"
 
 
-def normal_sentence(text: Column) -> Column:
-    """Lower-cased words parted by single spaces, without item numbers."""
-    words = F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-    return F.regexp_replace(words, r"^(?:[0-9]{1,2}|[a-z]) ", "")
+def plain_words(text: Column) -> Column:
+    """Lower-cased words parted by single spaces."""
+    return F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+
+
+def sentence_parts(sentences: dict[str, str]) -> dict[str, list[str]]:
+    """The plain words of each known sentence, cut where texts are cut."""
+    return {
+        name: [re.sub(r"[\W_]+", " ", part.lower()).strip() for part in re.split(SENTENCE_END, wording)]
+        for name, wording in sentences.items()
+    }
 
 
 def find_license_sentences(docs: DataFrame, sentences: dict[str, str], cues: str) -> DataFrame:
-    """Known sentences: ``doc_id``, ``reading``, ``pos``, ``sentence``.
+    """Parts of known sentences: ``doc_id``, ``pos`` and ``part``, its plain words.
 
     Notices stand on lines of their own, while full licence texts wrap their
     sentences over several lines. Each text is therefore read both ways, by
-    line and as running text, and positions count within one reading.
+    line and as running text. ``pos`` counts the letters and digits up to the
+    end of the part, so it is the same in both readings.
     """
-    wordings = F.create_map(*[F.lit(x) for item in sentences.items() for x in item])
-    known = docs.sparkSession.range(1).select(F.explode(wordings).alias("sentence", "wording"))
-    known = known.select("sentence", normal_sentence(F.col("wording")).alias("norm"))
+    known = F.array(*[F.lit(part) for part in sorted({part for parts in sentence_parts(sentences).values() for part in parts})])
     text = F.col("text")
-    pieces = docs.where(F.rlike(text, F.lit(cues))).select(
-        "doc_id",
-        F.explode(
-            F.create_map(
-                F.lit("line"), F.split(text, rf"\s*\n\s*|{SENTENCE_END}"), F.lit("running"), F.split(text, rf"\n\s*\n|{SENTENCE_END}")
-            )
-        ).alias("reading", "pieces"),
-    )
-    return (
-        pieces.select("doc_id", "reading", F.posexplode("pieces").alias("pos", "piece"))
-        .select("doc_id", "reading", "pos", normal_sentence(F.col("piece")).alias("norm"))
-        .join(F.broadcast(known), "norm")
-        .select("doc_id", "reading", "pos", "sentence")
-    )
+    readings = F.array(F.split(text, rf"\s*\n\s*|{SENTENCE_END}"), F.split(text, rf"{PARAGRAPH_END}|{SENTENCE_END}"))
+    pieces = docs.where(F.rlike(text, F.lit(cues))).select("doc_id", F.explode(readings).alias("pieces"))
+    words = pieces.select("doc_id", F.transform("pieces", plain_words).alias("words"))
+    # Item numbers do not belong to a sentence.
+    parts = F.transform("words", lambda w, i: F.struct(i.alias("i"), F.regexp_replace(w, r"^(?:[0-9]{1,2}|[a-z]) ", "").alias("part")))
+    found = words.select("doc_id", "words", F.filter(parts, lambda p: F.array_contains(known, p["part"])).alias("found"))
+
+    def end(p: Column) -> Column:
+        until = F.slice("words", F.lit(1), p["i"] + 1)
+        return F.aggregate(until, F.lit(0), lambda total, w: total + F.length(F.replace(w, F.lit(" "), F.lit(""))))
+
+    placed = F.transform("found", lambda p: F.struct(end(p).alias("pos"), p["part"].alias("part")))
+    return found.where(F.size("found") > 0).select("doc_id", F.inline(placed))
 
 
 def scan_licenses(
@@ -115,38 +124,47 @@ def scan_licenses(
     cues: str = CUES,
 ) -> DataFrame:
     """One row per document and licence: ``doc_id``, ``license``, ``times``
-    (occurrences of the rule's first sentence) and ``sentences`` (of the
-    longest rule that fits).
+    (how often its most frequent rule fits) and ``sentences`` (of the longest
+    rule that fits).
 
     Documents without a known licence, and rows without an id or text, give
     no row. Sentences and rules are arguments, not tables, so they are always
     small. Only texts that match ``cues`` are read; own sentences need own cues.
     """
-    rule_rows = docs.sparkSession.range(1).select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, ids)).alias("ids"), F.lit(ids[0]).alias("sentence"))
-                    for name, ids in rules
-                ]
+    parts = sentence_parts(sentences)
+    rule_rows = []
+    for name, ids in rules:
+        wanted = [part for i in ids for part in parts[i]]
+        rule_rows.append(
+            F.struct(
+                F.lit(name).alias("license"), F.array(*map(F.lit, ids)).alias("ids"),
+                F.lit(wanted[0]).alias("part"), F.array(*map(F.lit, wanted)).alias("wanted"),
             )
         )
-    )
+    rule_table = docs.sparkSession.range(1).select(F.inline(F.array(*rule_rows)))
     found = stage(find_license_sentences(docs.where("doc_id is not null"), sentences, cues).distinct(), "license_sentences")
-    ordered = found.groupBy("doc_id", "reading").agg(F.array_sort(F.collect_list(F.struct("pos", "sentence"))).alias("seen"))
-    starts = ordered.select("doc_id", "reading", "seen", F.explode("seen").alias("start")).select(
-        "doc_id", "reading", "seen", F.col("start.pos").alias("pos"), F.col("start.sentence").alias("sentence")
+    ordered = found.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("pos", "part"))).alias("seen"))
+    starts = ordered.select("doc_id", "seen", F.explode("seen").alias("start")).select("doc_id", "seen", "start.*")
+    # A text ends where the next one with the same first sentence starts.
+    places = F.expr(
+        """aggregate(slice(wanted, 2, size(wanted)), array(pos), (at, w) -> concat(at, array(
+               array_min(transform(filter(own, s -> s.part = w and s.pos > element_at(at, -1)), s -> s.pos)))))"""
     )
-    reach = F.expr(
-        """aggregate(slice(ids, 2, size(ids)), pos, (at, id) ->
-               array_min(transform(filter(seen, s -> s.sentence = id and s.pos > at), s -> s.pos)))"""
+    following = F.expr("array_min(transform(filter(seen, s -> s.part = part and s.pos > pos), s -> s.pos))")
+    matched = (
+        starts.withColumn("next", following)
+        .withColumn("own", F.expr("filter(seen, s -> s.pos >= pos and (next is null or s.pos < next))"))
+        .join(F.broadcast(rule_table), "part")
+        .select("doc_id", "license", "ids", "pos", places.alias("places"))
+        .where(F.element_at("places", -1).isNotNull())
     )
-    matched = starts.join(F.broadcast(rule_rows), "sentence").where(reach.isNotNull())
-    per_rule = matched.groupBy("doc_id", "reading", "license", "ids").agg(F.count("*").alias("times"))
-    best = per_rule.groupBy("doc_id").agg(F.collect_set("ids").alias("all_ids"))
-    longer = F.exists("all_ids", lambda o: (F.size(o) > F.size("ids")) & (F.size(F.array_except("ids", o)) == 0))
+    matched = stage(matched, "license_matches")
+    covering = matched.select("doc_id", F.explode("places").alias("pos"), "places").groupBy("doc_id", "pos")
+    covering = covering.agg(F.collect_set("places").alias("others"))
+    longer = F.exists("others", lambda o: (F.size(o) > F.size("places")) & (F.size(F.array_except("places", o)) == 0))
     return (
-        per_rule.join(best, "doc_id").where(~longer)
+        matched.join(covering, ["doc_id", "pos"]).where(~longer)
+        .groupBy("doc_id", "license", "ids").agg(F.count("*").alias("times"))
         .groupBy("doc_id", "license")
         .agg(F.max("times").alias("times"), F.max_by("ids", F.size("ids")).alias("sentences"))
     )
