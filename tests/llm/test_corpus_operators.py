@@ -28,6 +28,16 @@ def test_near_duplicates_share_a_class(spark):
     assert {r["doc_id"] for r in near_dedup.drop_near_duplicates(docs).collect()} == {0, 10, 11, 13}
 
 
+def test_one_row_of_each_class_stays(spark):
+    one, two, three, four = (prose(100) for _ in range(4))
+    rows = [(None, one), (None, one), (None, f"{one} more"), (1, two), (1, two), (2, three), (2, f"{three} more"), (None, three), (3, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_dedup.drop_near_duplicates(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["text"].split()[0]) for r in kept) == [
+        (i, t.split()[0]) for i, t in enumerate((one, two, three, four))
+    ]
+
+
 def test_loose_copies_are_classed_by_every_similar_pair(spark):
     # Made-up texts: copies of one text with ever more words replaced, so that
     # many share a band with the others but only some are similar enough.

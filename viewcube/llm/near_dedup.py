@@ -200,15 +200,8 @@ def _unjoined_pairs(members: DataFrame, shingles: DataFrame, threshold: float) -
     )
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``unit``, ``doc_id`` and ``class_id`` of every document.
-
-    Documents belong to one class when a chain of pairs with a Jaccard
-    similarity of at least ``threshold`` joins them; ``class_id`` is the
-    smallest ``doc_id`` of the class. Texts without words are classed by equal
-    text, and a null text counts as empty. Rows with equal id and text are one
-    document. Documents without an id have a null class if all of it has none.
-    """
+def _rooted(docs: DataFrame, threshold: float) -> DataFrame:
+    """``unit``, ``doc_id`` and ``root`` of every row; a class shares its root."""
     texts = docs.select("doc_id", unit_key().alias("unit"), F.coalesce("text", F.lit("")).alias("text"))
     sketch = texts.select("unit", "text").mapInPandas(_sketch, "unit string, bands array<long>")
     plain = F.xxhash64(F.split_part("unit", F.lit(":"), F.lit(2)))
@@ -248,16 +241,36 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         roots = connected_components(links.unionByName(last).toDF("a", "b"))
     groups = sketch.select("node", "unit", "doc_id")
     joined = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    joined = stage(joined, "near_duplicate_roots")
+    return stage(joined.select("unit", "doc_id", "root"), "near_duplicate_roots")
+
+
+def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``unit``, ``doc_id`` and ``class_id`` of every document.
+
+    Documents belong to one class when a chain of pairs with a Jaccard
+    similarity of at least ``threshold`` joins them; ``class_id`` is the
+    smallest ``doc_id`` of the class. Texts without words are classed by equal
+    text, and a null text counts as empty. Rows with equal id and text are one
+    document. Documents without an id have a null class if all of it has none.
+    """
+    joined = _rooted(docs, threshold)
     classes = joined.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return joined.join(classes, "root").select("unit", "doc_id", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each class: the one with the smallest id."""
-    spare = near_duplicate_classes(docs, threshold).where("doc_id <> class_id or doc_id is null and class_id is not null")
-    spare = stage(spare.select(F.col("unit").alias("_unit")).distinct(), "near_duplicates")
-    return docs.join(spare, unit_key() == F.col("_unit"), "left_anti")
+    """``docs`` with one row of each class: that with the smallest id, then
+    the smallest text hash. Rows without an id stay only if all of it has none."""
+    units = _rooted(docs, threshold).groupBy("root", "unit", "doc_id").agg(F.count("*").alias("rows"))
+    units = stage(units, "near_duplicate_units")
+    first = units.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "unit"))["unit"].alias("first"))
+    spare = units.join(first, "root").where("unit <> first").select(F.col("unit").alias("_unit"))
+    kept = docs.join(stage(spare, "near_duplicates"), unit_key() == F.col("_unit"), "left_anti")
+    repeated = stage(units.where("rows > 1").select(F.col("unit").alias("_unit")), "repeated_rows")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, unit_key() == F.col("_unit")).dropDuplicates(["_unit"]).drop("_unit")
+    return kept.join(repeated, unit_key() == F.col("_unit"), "left_anti").unionByName(once)
 
 
 def near_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
