@@ -5,7 +5,9 @@ numbers) is found by pattern. Masking it is not enough when the words around
 it still point to the same person: a term discloses an entity when knowing
 the term removes most of the uncertainty about the entity. The corpus tells:
 the disclosure of entity e by term t is PMI(e, t) / IC(e), estimated from the
-documents that hold e, t, and t close to e. It is 1 when t occurs only with e.
+documents that hold e, t, and both. It is 1 when t occurs only with e. One
+independent document is left out of the estimate, so a term that was seen with
+e only once, or only in copies of one text, says nothing.
 Terms at or above a threshold are masked in every document.
 """
 
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 
 from viewcube.llm import spans as sp
 from viewcube.llm.common import stage
+from viewcube.llm.components import connected_components
+from viewcube.llm.near_dedup import similar_pairs
 from viewcube.sources.tables import read_table
 
 # The look-behinds and possessive repeats change no match; they keep the search
@@ -31,7 +35,8 @@ KINDS = (*PATTERNS, "term")
 LABELS = {"email": "[email]", "ip": "[address]", "card": "[card]", "phone": "[phone]", "term": "[term]"}
 BYTE_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 LONG_ENOUGH = "length(term) >= 3"
-WINDOW = 80
+COPY = 0.5  # shingle similarity from which texts count as copies
+BANDS = 8
 
 
 def _unit() -> Column:
@@ -48,35 +53,64 @@ def personal_spans(text: Column) -> Column:
     return sp.ordered(list(found.values()), KINDS)
 
 
-def disclosing_terms(texts: DataFrame, threshold: float = 0.9, min_contexts: int = 3) -> DataFrame:
+def _independent(holders: DataFrame) -> DataFrame:
+    """``node`` and ``root`` of each text: copies of one text share a root.
+
+    Texts that agree in a pair of minwise hashes are compared by their
+    five-word shingles with the first text of that pair.
+    """
+    words = F.filter(F.split("bare", r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    runs = holders.select("node", words.alias("words")).select(
+        "node",
+        F.array_distinct(
+            F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - 4, F.lit(1))), lambda i: F.xxhash64(F.slice("words", i, F.lit(5))))
+        ).alias("shingles"),
+    )
+    runs = stage(runs, "entity_shingles")
+
+    def least(seed: int) -> Column:
+        return F.array_min(F.transform("shingles", lambda x: F.xxhash64(x, F.lit(seed))))
+
+    buckets = F.array(*[F.xxhash64(least(2 * band), least(2 * band + 1), F.lit(band)) for band in range(BANDS)])
+    banded = stage(runs.select("node", F.explode(buckets).alias("bucket")), "entity_buckets")
+    centers = banded.groupBy("bucket").agg(F.min("node").alias("center"))
+    pairs = stage(banded.join(centers, "bucket").where("node <> center").select("node", "center").distinct(), "entity_pairs")
+    roots = connected_components(similar_pairs(pairs, runs, COPY).toDF("a", "b"))
+    return holders.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+
+
+def disclosing_terms(texts: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Terms that reveal a protected entity: ``term`` and ``disclosure``.
 
-    ``texts`` holds ``unit`` and ``text``. A term counts for an entity when it
-    stands within 80 code points of it in at least ``min_contexts`` different
-    surroundings; copies of one passage are one.
+    ``texts`` holds ``unit`` and ``text``. A term counts for an entity wherever
+    it stands in the same document. Of all independent documents with the term,
+    save one with both, the share that holds the entity gives the disclosure.
     """
-    entity = texts.select("unit", "text", F.explode(personal_spans(F.col("text"))).alias("s"))
-    before = F.substring(F.col("text"), F.greatest(F.col("s.start") - WINDOW, F.lit(0)) + 1, F.least("s.start", F.lit(WINDOW)))
-    after = F.substring(F.col("text"), F.col("s.end") + 1, F.lit(WINDOW))
-    # A window that starts or ends inside the text may cut a word; that piece goes.
-    before = F.when(F.col("s.start") > WINDOW, F.regexp_replace(before, r"^\S*", "")).otherwise(before)
-    cut = F.length("text") > F.col("s.end") + WINDOW
-    around = F.concat(before, F.lit(" "), F.when(cut, F.regexp_replace(after, r"\S*$", "")).otherwise(after))
+    entity = texts.select(F.xxhash64("unit").alias("node"), F.explode(personal_spans(F.col("text"))).alias("s"))
+    entity = stage(entity.select("node", F.lower("s.value").alias("entity")).distinct(), "entities")
+    entity_docs = stage(entity.groupBy("entity").agg(F.count("*").alias("with_entity")).where("with_entity > 1"), "entity_documents")
+    wanted = stage(entity.join(entity_docs, "entity", "left_semi"), "shared_entities")
+    bare = F.col("text")
     for pattern in PATTERNS.values():
-        around = F.regexp_replace(around, pattern, " ")
-    entity = stage(
-        entity.select("unit", F.lower("s.value").alias("entity"), F.lower(around).alias("around")), "entities"
+        bare = F.regexp_replace(bare, pattern, " ")
+    holders = (
+        texts.select(F.xxhash64("unit").alias("node"), "text")
+        .join(wanted.select("node").distinct(), "node", "left_semi")
+        .select("node", F.lower(bare).alias("bare"))
+        .dropDuplicates(["node"])
     )
-    close = entity.select("unit", "entity", F.hash("around").alias("context"), F.explode(_terms(F.col("around"))).alias("term"))
+    holders = stage(holders, "texts_with_entities")
+    rooted = stage(wanted.join(_independent(holders), "node"), "independent_texts")
+    # An entity of one independent document has no other to learn from.
+    several = rooted.groupBy("entity").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     together = (
-        close.where(LONG_ENOUGH).groupBy("entity", "term", "context").agg(F.approx_count_distinct("unit").alias("docs"))
-        .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("docs").alias("both"))
-        .where(F.col("contexts") >= min_contexts)
-    )
-    together = stage(together, "terms_near_entities")
-    entity_docs = entity.select("entity", "unit").distinct().groupBy("entity").agg(
-        F.count("*").alias("with_entity")
+        rooted.join(several, "entity", "left_semi")
+        .join(holders.select("node", F.explode(_terms(F.col("bare"))).alias("term")).where(LONG_ENOUGH), "node")
+        .groupBy("entity", "term", "root").agg(F.count("*").alias("docs"))
+        .groupBy("entity", "term").agg(F.count("*").alias("seen"), F.sum("docs").alias("both"))
+        .where("seen > 1")
     )
+    together = stage(together, "terms_with_entities")
     term_docs = (
         texts.select(F.explode(_terms(F.lower("text"))).alias("term")).where(LONG_ENOUGH)
         .join(together.select("term").distinct(), "term", "left_semi")
@@ -84,8 +118,8 @@ def disclosing_terms(texts: DataFrame, threshold: float = 0.9, min_contexts: int
     )
     total = texts.agg(F.count("*").alias("total"))
     information = F.log2(F.col("total") / F.col("with_entity"))
-    shared = F.least("both", "with_entity", "with_term")
-    pmi = F.log2(F.col("total") * shared / (F.col("with_entity") * F.col("with_term")))
+    independent = F.col("seen") * F.greatest("with_term", "both") / F.col("both")
+    pmi = information + F.log2((F.col("seen") - 1) / (independent - 1))
     return (
         together.join(entity_docs, "entity").join(term_docs, "term").join(F.broadcast(total), F.lit(True))
         .where(information > 0)
@@ -99,14 +133,14 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.split(text, r"\P{L}+"))
 
 
-def find_disclosures(docs: DataFrame, threshold: float = 0.9, min_contexts: int = 3) -> DataFrame:
+def find_disclosures(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
     """``docs`` plus ``spans``: personal data and the terms that reveal it.
 
     Null texts hold no spans. Terms inside a pattern span are not reported
     again. Rows stay one to one, whatever repeats among them.
     """
     texts = docs.select(_unit().alias("unit"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    terms = stage(disclosing_terms(texts, threshold, min_contexts), "disclosing_terms")
+    terms = stage(disclosing_terms(texts, threshold), "disclosing_terms")
     revealed = (
         texts.select("unit", F.explode(_terms(F.lower("text"))).alias("term"))
         .join(terms, "term")
