@@ -127,6 +127,18 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert {(r["unit"], r["copies"]) for r in first} == {(r["unit"], r["copies"]) for r in again}
 
 
+def test_mix_plans_every_repeated_row(spark):
+    rows = [(i % 40, f"{'word ' * (i % 40)}end", "ab"[i % 3 == 0], "c") for i in range(120)] + [(None, None, None, "c")] * 2
+    docs = spark.createDataFrame(rows, SCHEMA)
+    plan = source_mix.plan_mix(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["source"] or "") for r in plan) == sorted((r[0] or 0, r[2] or "") for r in rows)
+    assert source_mix.mix_documents(docs).count() == sum(r["copies"] for r in plan)
+    for source in "ab":
+        own = [r for r in plan if r["source"] == source]
+        assert sum(r["size"] for r in own) == own[0]["source_size"]
+        assert abs(sum(r["size"] * r["copies"] for r in own) - own[0]["target"]) <= 80
+
+
 def test_vector_search_equals_brute_force(spark):
     made = np.random.default_rng(3).normal(size=(600, 12))
     made[100:300] = made[100]

@@ -125,11 +125,11 @@ def balanced_extra(units: DataFrame, seed: int = 0, block_rows: int = BLOCK_ROWS
         done = moved.where("prob = 0 or prob = 1")
         decided = done if decided is None else decided.unionByName(done)
         if last:
-            return decided.select("unit", F.col("prob").cast("long").alias("extra"))
+            return decided.select("source", "unit", F.col("prob").cast("long").alias("extra"))
         rows = moved.where("prob > 0 and prob < 1")
 
 
-def plan_mix(
+def _decided(
     docs: DataFrame,
     weights: tuple[float, ...] = (3, 1, 2),
     share: float = 1.5,
@@ -137,13 +137,7 @@ def plan_mix(
     seed: int = 0,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """One row per document with the number of ``copies`` the mix takes.
-
-    Columns: ``doc_id``, ``source``, ``unit`` (key of the document's rows),
-    ``size`` (words), ``source_size``, ``target`` and ``copies``. Equal rows
-    count as one document whose copies all share the decision. Documents
-    without words belong to the mix with size 0. No rows give no rows.
-    """
+    """The columns of :func:`plan_mix`, once for all equal ``rows``."""
     sized = stage(
         docs.select("doc_id", "source", unit_key().alias("unit"), word_count(F.col("text")).alias("size"))
         .groupBy("doc_id", "source", "unit", "size")
@@ -160,18 +154,34 @@ def plan_mix(
         .withColumn("prob", rate - F.floor(rate))
     )
     units = rated.select("source", "unit", (F.col("size") * F.col("rows")).alias("size"), "prob")
-    return rated.join(balanced_extra(units, seed, block_rows), "unit").select(
-        "doc_id", "source", "unit", "size", "source_size", "target", (F.col("whole") + F.col("extra")).alias("copies")
+    extra = balanced_extra(units, seed, block_rows).toDF("_source", "_unit", "extra")
+    return rated.join(extra, (F.col("unit") == F.col("_unit")) & F.col("source").eqNullSafe(F.col("_source"))).select(
+        "doc_id", "source", "unit", "size", "source_size", "target", (F.col("whole") + F.col("extra")).alias("copies"), "rows"
     )
 
 
+def plan_mix(docs: DataFrame, **options) -> DataFrame:
+    """One row per row of ``docs`` with the number of ``copies`` the mix takes.
+
+    Columns: ``doc_id``, ``source``, ``unit`` (key of the document's rows),
+    ``size`` (words), ``source_size``, ``target`` and ``copies``. Equal rows
+    share one decision. Documents without words belong to the mix with size 0.
+    No rows give no rows. ``options`` are ``weights``, ``share``, ``max_rate``,
+    ``seed`` and ``block_rows``.
+    """
+    decided = _decided(docs, **options)
+    each = F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))).alias("row")
+    return decided.select("*", each).drop("rows", "row")
+
+
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` repeated or left out as :func:`plan_mix` decides; ``copy``
     numbers the copies of a document from 1."""
-    copies = plan_mix(docs, **options).where("copies > 0").select(F.col("unit").alias("_unit"), "copies")
-    copies = stage(copies.withColumnRenamed("copies", "_copies"), "mix_copies")
+    copies = _decided(docs, **options).where("copies > 0").select("source", "unit", "copies")
+    copies = stage(copies.toDF("_source", "_unit", "_copies"), "mix_copies")
     kept = [F.col(f"`{c}`") for c in docs.columns if c != "copy"]
-    return docs.join(copies, unit_key() == F.col("_unit")).select(
+    same = (unit_key() == F.col("_unit")) & F.col("source").eqNullSafe(F.col("_source"))
+    return docs.join(copies, same).select(
         *kept, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy")
     )
 
