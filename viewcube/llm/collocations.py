@@ -25,8 +25,8 @@ from viewcube.llm.words import STEP, mix, runs
 from viewcube.sources.tables import read_table
 
 LONGEST = 5
-CHUNK = 1 << 22  # bytes of text hashed at once; bounds the memory of a task
-TOGETHER = 1 << 22  # words counted at once before counts leave the task
+CHUNK = 1 << 20  # bytes of text hashed at once; bounds the memory of a task
+TOGETHER = 1 << 21  # words counted at once before counts leave the task
 ROWS = 1_000_000  # suffixes sorted at once
 FILTER_BITS = 1 << 27  # most bits of the filter of frequent pairs: 16 MB
 
@@ -73,13 +73,15 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, np.uint64, b
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
             seed = pd.util.hash_array(np.array([lang], object), categorize=False)[0]
-            data = "\n".join(texts).encode("utf-8", "replace").lower()
-            start = 0
-            while start < len(data):
-                cut = BREAK.search(data, min(start + CHUNK, len(data)))
-                end = cut.end() if cut else len(data)
-                yield lang, seed, data[start:end]
-                start = end
+            turn = texts.str.len().cumsum() // CHUNK
+            for _, some in texts.groupby(turn):
+                data = "\n".join(some).encode("utf-8", "replace").lower()
+                start = 0
+                while start < len(data):
+                    cut = BREAK.search(data, min(start + CHUNK, len(data)))
+                    end = cut.end() if cut else len(data)
+                    yield lang, seed, data[start:end]
+                    start = end
 
 
 def _joined(words: np.ndarray, piece: np.ndarray) -> np.ndarray:
