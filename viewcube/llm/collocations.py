@@ -158,6 +158,8 @@ def _suffixes(frequent: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterat
             pair[:, 2:] = 0
             yield rows(pair, n, lang, text)
             longer = words[at[words[at, 2] > 0]]
+            if not len(longer):
+                continue
             digest = np.zeros(len(longer), np.uint64)
             for i in range(LONGEST):
                 digest = mix((digest + STEP) ^ longer[:, i])
