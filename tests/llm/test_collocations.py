@@ -47,6 +47,11 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch):
     assert got == brute_force(rows, 8, 15) and len(got) == 45
 
 
+def test_texts_without_frequent_pairs(spark):
+    docs = spark.createDataFrame([("en", "all of these words differ"), ("de", "one"), ("fr", "x" * 100_000)], "lang string, text string")
+    assert collocations.mine_collocations(docs, 2).collect() == []
+
+
 def test_no_texts_give_no_phrases(spark):
     assert collocations.mine_collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
 

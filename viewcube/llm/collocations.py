@@ -145,6 +145,8 @@ def _suffixes(frequent: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterat
             pairs = runs(hashes, 2)
             linked = _joined(hashes, piece) & _in_filter(frequent, pairs)
             at = np.flatnonzero(linked)
+            if not len(at):
+                continue
             _, first, n = np.unique(pairs[at], return_index=True, return_counts=True)
             words = np.zeros((len(hashes) + LONGEST, LONGEST), np.uint64)
             words[: len(hashes), 0] = hashes
