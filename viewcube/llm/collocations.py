@@ -25,8 +25,8 @@ from viewcube.llm.words import STEP, mix, runs
 from viewcube.sources.tables import read_table
 
 LONGEST = 5
-CHUNK = 1 << 20  # bytes of text hashed at once; bounds the memory of a task
-TOGETHER = 1 << 21  # words counted at once before counts leave the task
+CHUNK = 1 << 19  # bytes of text hashed at once; bounds the memory of a task
+TOGETHER = 1 << 20  # words counted at once before counts leave the task
 ROWS = 1_000_000  # suffixes sorted at once
 FILTER_BITS = 1 << 27  # most bits of the filter of frequent pairs: 16 MB
 
