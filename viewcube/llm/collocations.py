@@ -251,7 +251,8 @@ def mine_collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> Dat
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     counts = texts.mapInPandas(_word_and_pair_counts, "lang string, words int, key long, n long")
-    counts = stage(counts.groupBy("lang", "words", "key").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0)), "phrase_counts")
+    # The counts are partial sums already, so they are dealt out as they are.
+    counts = stage(counts.repartition("words", "key").groupBy("lang", "words", "key").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0)), "phrase_counts")
     totals = counts.where("words = 0").select("lang", F.col("n").alias("total"))
     pairs = counts.where("words = 2")
     columns = ", ".join(f"w{i + 1} long" for i in range(LONGEST))
