@@ -165,6 +165,83 @@ def points_by_country(charts: DataFrame, countries: list[str] | None = None) ->
     return rows.groupBy("title_id", "title", "quarter").agg(*aggs)
 
 
+def title_careers(best: DataFrame) -> DataFrame:
+    """Days, dates, platforms, best rank, points and longest run of each title and country.
+
+    ``best`` holds one row per title, date, country and platform. Rows are
+    summed per day first. In a run of consecutive days, date minus position is
+    constant, so runs are groups. A task sorts the days of one title and country,
+    however many rows the title has.
+    """
+    keys = ["title_id", "country"]
+    rank = F.when(F.col("chart_rank") > 0, F.col("chart_rank"))
+    days = best.where("title_id is not null and collection_date is not null").groupBy(*keys, "collection_date").agg(
+        F.collect_set("platform").alias("platforms"), F.min(rank).alias("best_rank"), F.sum(F.coalesce("points", F.lit(0.0))).alias("points")
+    )
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("collection_date"))
+    runs = days.withColumn("run", F.unix_date("collection_date") - place).groupBy(*keys, "run").agg(
+        F.count("*").alias("days"), F.min("collection_date").alias("first_date"), F.max("collection_date").alias("last_date"),
+        F.flatten(F.collect_set("platforms")).alias("platforms"), F.min("best_rank").alias("best_rank"), F.sum("points").alias("points"),
+    )
+    return runs.groupBy(*keys).agg(
+        F.sum("days").alias("days_charted"), F.max("days").alias("longest_run"), F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"), F.size(F.array_distinct(F.flatten(F.collect_set("platforms")))).cast("long").alias("platforms"),
+        F.min("best_rank").alias("best_rank"), F.sum("points").alias("total_points"),
+    )
+
+
+def points_trend(points: DataFrame, countries: list[str] | None = None, threshold: float = 50.0) -> DataFrame:
+    """Change of quarterly points per title and country, from ``points_by_country`` rows.
+
+    A title that left the chart falls to 0 in the next quarter, if that quarter
+    has any rows. Each value therefore counts twice: as the points of its
+    quarter and as the previous points of the next one.
+    """
+    countries = countries or PIVOT_COUNTRIES
+    keys = ["title_id", "title", "country"]
+    number = F.substring("quarter", 4, 4).cast("int") * 4 + F.substring("quarter", 2, 1).cast("int") - 1
+    covered = points.select("quarter", number.alias("q")).distinct()
+    earlier = covered.select((F.col("q") + 1).alias("q"), F.lit(True).alias("_compared"))
+    values = points.select("title_id", "title", number.alias("_at"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("country"), F.col(c).alias("_value")) for c in countries
+    ]))).where("_value is not null")
+    none = F.lit(None).cast("double")
+    both = F.array(
+        F.struct(F.col("_at").alias("q"), F.col("_value").alias("points"), none.alias("previous")),
+        F.struct((F.col("_at") + 1).alias("q"), none.alias("points"), F.col("_value").alias("previous")),
+    )
+    quarters = values.select(*keys, F.inline(both)).groupBy(*keys, "q").agg(F.max("points").alias("points"), F.max("previous").alias("previous"))
+    rows = quarters.join(covered, "q").join(earlier, "q", "left").select(
+        *keys, "quarter", F.coalesce("points", F.lit(0.0)).alias("points"), F.when(F.col("_compared"), F.coalesce("previous", F.lit(0.0))).alias("previous")
+    )
+    change, pct = F.col("change"), F.col("change_pct")
+    rows = rows.withColumn("change", F.col("points") - F.col("previous"))
+    rows = rows.withColumn("change_pct", F.when(F.col("previous") > 0, 100.0 * change / F.col("previous")))
+    flag = (
+        F.when(F.col("previous").isNull(), None).when((change > 0) & (pct.isNull() | (pct >= threshold)), "rise")
+        .when(pct <= -threshold, "fall").otherwise("steady")
+    )
+    return rows.withColumn("flag", flag)
+
+
+def source_accounting(stacked: DataFrame) -> DataFrame:
+    """How many rows of each ``source`` are kept when the best record of every chart key is.
+
+    ``stacked`` has the chart keys, ``score``, ``source``, and ``origin`` and
+    ``seq`` to break ties. Rows are counted per key and source first, which
+    leaves a few rows per key to choose from.
+    """
+    best = F.min(F.struct((-F.col("score")).alias("score"), "origin", "seq")).alias("best")
+    per_source = stacked.groupBy(*CHART_KEYS, "source").agg(F.count("*").alias("n"), best)
+    keys = per_source.groupBy(*CHART_KEYS).agg(
+        F.min(F.struct("best", "source"))["source"].alias("winner"), F.collect_list(F.struct("source", "n")).alias("sources")
+    )
+    rows = keys.select("winner", F.inline("sources"))
+    return rows.groupBy("source").agg(
+        F.sum("n").alias("rows_in"), F.count_if(F.col("source").eqNullSafe(F.col("winner"))).alias("rows_kept")
+    ).withColumn("rows_replaced", F.col("rows_in") - F.col("rows_kept"))
+
+
 def _grid(spark: SparkSession, start, end, step_days: int, dims: dict[str, list[str]], day_col: str) -> DataFrame:
     """Parameter grid: every date of the range times every dimension value,
     built by exploding literal arrays (its size is fixed by the parameters)."""

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewcube.functions.text import normalize_genre, normalize_platform
+from viewcube.session import staged
 from viewcube.operators.lookups import normalized_shares
 
 # Statuses that mark a title as not yet released (exact, case-sensitive).
@@ -192,8 +193,8 @@ def allocate_platforms(by_country: DataFrame, genres: DataFrame, shares: DataFra
     built from the vocabularies: every country of the share document plus
     'ROW', times every genre of ``genres`` plus the missing genre. A row's
     country is looked up as itself when the document has shares for it, else
-    as 'ROW'. Checking the table's size before broadcasting therefore reads
-    the genre column and the document, never the fact rows.
+    as 'ROW'. The table is written first: from its file size Spark sees that it
+    can be broadcast, so territory rows are not shuffled by country and genre.
     """
     rows = by_country if "genre" in by_country.columns else by_country.join(genres, "title_uid", "left")
     known = normalized_shares(shares).select(F.col("country").alias("_known")).distinct()
@@ -210,7 +211,7 @@ def allocate_platforms(by_country: DataFrame, genres: DataFrame, shares: DataFra
         genre_keys.withColumn("_k", F.lit(1)).join(F.broadcast(share_countries), "_k")
         .select(F.explode("_countries").alias("country"), "genre")
     )
-    split = (platform_split_table(pairs, shares, affinity))
+    split = staged(platform_split_table(pairs, shares, affinity), "platform_split")
     split = split.select(F.col("country").alias("_c"), F.col("genre").alias("_gk"), "platform", "percent")
     rows = rows.join(F.broadcast(known), F.upper(F.col("country")) == F.col("_known"), "left").withColumn(
         "_eff", F.when(F.col("_known").isNotNull(), F.col("_known")).otherwise(F.lit("ROW"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewcube.functions import factors as fx
@@ -121,31 +121,27 @@ def select_context(contexts: DataFrame, region: str | None, as_of) -> DataFrame:
     return c.groupBy("region").agg(F.max_by(F.struct(*c.columns), "context_date").alias("c")).select("c.*")
 
 
-def predict_views(titles: DataFrame, base_views: DataFrame, contexts: DataFrame, decay: DataFrame,
-                  availability: DataFrame, affinity: DataFrame, region: str | None, as_of) -> DataFrame:
-    """Predicted views, hours and band for every title with positive base
-    views under the region's context (the latest context row not after
-    ``as_of``), or in every region that has one if ``region`` is None.
-    Repeated title keys multiply, as in any inner join."""
-    ctx = select_context(contexts, region, as_of)
-    adj = context_adjustment(ctx).join(
-        ctx.select("region", "context_date", "geopolitical_risk_index", "four_k_share"),
+def context_factors(contexts: DataFrame) -> DataFrame:
+    """The factors of the model that follow from a region's context alone."""
+    adj = context_adjustment(contexts).join(
+        contexts.select("region", "context_date", "geopolitical_risk_index", "four_k_share"),
         ["region", "context_date"],
     )
-    adj = adj.select(
+    return adj.select(
         "region", "context_date", "adjustment",
         fx.geopolitical_factor("geopolitical_risk_index").alias("geo"),
         fx.experience_factor("four_k_share").alias("experience"),
     )
-    selected = titles.join(base_views.filter(F.col("base_views") > 0), "title_uid", "inner")
-    # All regions in one row, so that titles fan out without a shuffle.
-    regions = adj.agg(F.collect_list(F.struct(*adj.columns)).alias("_regions")).withColumn("_one", F.lit(1))
-    fanned = selected.drop(*adj.columns).withColumn("_one", F.lit(1)).join(F.broadcast(regions), "_one").select("*", F.inline("_regions"))
-    pf = platform_factor(
-        fanned, availability, affinity, F.col("region"),
-        keep=["base_views", "primary_genre", "premiere_date", "runtime_minutes", *adj.columns],
-    )
-    rows = lookup_genre_decay(pf.withColumn("genre", normalize_genre(F.col("primary_genre"))), decay, "genre")
+
+
+def model_views(rows: DataFrame, decay: DataFrame, availability: DataFrame, affinity: DataFrame,
+                keep: list[str] | None = None) -> DataFrame:
+    """Apply the model to catalogue rows that carry ``base_views`` and the
+    columns of ``context_factors``. Adds ``views``, ``factor`` and ``_decay``."""
+    columns = ["base_views", "primary_genre", "premiere_date", "runtime_minutes", "region", "context_date",
+               "adjustment", "geo", "experience", *(keep or [])]
+    pf = platform_factor(rows, availability, affinity, F.col("region"), keep=columns)
+    rated = lookup_genre_decay(pf.withColumn("genre", normalize_genre(F.col("primary_genre"))), decay, "genre")
     weeks = F.datediff(F.col("context_date"), F.col("premiere_date")) / F.lit(7.0)
     decay_factor = F.when(F.col("premiere_date").isNull(), F.lit(1.0)).otherwise(
         fx.temporal_decay(weeks, "rate", "floor")
@@ -155,9 +151,23 @@ def predict_views(titles: DataFrame, base_views: DataFrame, contexts: DataFrame,
         F.col("base_views") * completion * F.col("geo") * F.col("experience")
         * F.col("factor") * F.col("adjustment") * F.col("_decay")
     )
+    return rated.withColumn("_decay", decay_factor).withColumn("views", views)
+
+
+def predict_views(titles: DataFrame, base_views: DataFrame, contexts: DataFrame, decay: DataFrame,
+                  availability: DataFrame, affinity: DataFrame, region: str | None, as_of) -> DataFrame:
+    """Predicted views, hours and band for every title with positive base
+    views under the region's context (the latest context row not after
+    ``as_of``), or in every region that has one if ``region`` is None.
+    Repeated title keys multiply, as in any inner join."""
+    adj = context_factors(select_context(contexts, region, as_of))
+    selected = titles.join(base_views.filter(F.col("base_views") > 0), "title_uid", "inner")
+    # All regions in one row, so that titles fan out without a shuffle.
+    regions = adj.agg(F.collect_list(F.struct(*adj.columns)).alias("_regions")).withColumn("_one", F.lit(1))
+    fanned = selected.drop(*adj.columns).withColumn("_one", F.lit(1)).join(F.broadcast(regions), "_one").select("*", F.inline("_regions"))
+    out = model_views(fanned, decay, availability, affinity)
     rt = F.col("runtime_minutes")
     runtime = F.when(rt.isNull() | (rt == 0), F.lit(DEFAULT_RUNTIME_MIN)).otherwise(rt)
-    out = rows.withColumn("_decay", decay_factor).withColumn("views", views)
     return out.select(
         "title_uid", "region", "context_date", "views",
         (F.col("views") * (runtime / F.lit(60.0))).alias("hours"),
@@ -169,6 +179,45 @@ def predict_views(titles: DataFrame, base_views: DataFrame, contexts: DataFrame,
     )
 
 
+def latest_known(days: DataFrame, contexts: DataFrame, day: str = "period_start") -> DataFrame:
+    """``days`` (``region``, ``day``) with the columns of the region's latest
+    context not after that day; days before the first context are left out.
+
+    An as-of join: contexts and days are stacked by region and date, and each
+    day takes the last context before or on it. Both sides are calendars, one
+    row per region and date, so a region's rows are few.
+    """
+    known = F.struct(*[F.col(c) for c in contexts.columns if c != "region"])
+    stacked = contexts.select("region", F.col("context_date").alias(day), known.alias("_context"), F.lit(False).alias("_asked"))
+    stacked = stacked.unionByName(days.select("region", day, F.lit(True).alias("_asked")).distinct(), allowMissingColumns=True)
+    so_far = Window.partitionBy("region").orderBy(day).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = stacked.withColumn("_context", F.last("_context", ignorenulls=True).over(so_far))
+    return latest.where("_asked and _context is not null").select("region", day, "_context.*")
+
+
+def backtest_weeks(measured: DataFrame, titles: DataFrame, base_views: DataFrame, contexts: DataFrame, decay: DataFrame,
+                   availability: DataFrame, affinity: DataFrame, region: str = "US") -> DataFrame:
+    """Compare ``measured`` (``title_uid``, ``period_start``, ``measured``) with
+    what the model would have predicted on the first day of each week.
+
+    All weeks run in one job: each takes the latest context known at its start,
+    and only titles measured in a week are predicted for it. One row per week.
+    """
+    weeks = measured.select("period_start").distinct().withColumn("region", F.lit(region))
+    known = latest_known(weeks, contexts.where(F.col("region") == region))
+    factors = context_factors(known.drop("period_start").distinct())
+    by_week = known.select("region", "context_date", "period_start").join(factors, ["region", "context_date"])
+    selected = titles.join(base_views.where("base_views > 0"), "title_uid").drop("period_start", "measured", *factors.columns)
+    rows = measured.where("measured > 0").join(by_week, "period_start").join(selected, "title_uid")
+    pairs = model_views(rows, decay, availability, affinity, ["period_start", "measured"])
+    error = F.abs((F.col("measured") - F.col("views")) / (F.col("measured") + 1))
+    return pairs.where("views is not null").groupBy("period_start").agg(
+        F.count("*").alias("comparisons"), F.sum("measured").alias("measured_views"), F.sum("views").alias("predicted_views"),
+        (100 * F.avg(error)).alias("smape"),
+    ).select("period_start", "comparisons", "measured_views", "predicted_views",
+             (F.col("predicted_views") / F.col("measured_views")).alias("bias"), "smape")
+
+
 def prediction_summary(predictions: DataFrame) -> DataFrame:
     """Count, total views, total hours and mean views; all 0 on empty input."""
     n = F.count(F.lit(1))

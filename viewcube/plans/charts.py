@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewcube.functions.text import blank_to_null, canonical_country, canonical_platform
 from viewcube.operators import charts as ch
 from viewcube.sources import pages as pg
 from viewcube.sources import payloads as pl
-from viewcube.sources import sinks
-from viewcube.sources.tables import read_table
+from viewcube.sources import sinks, versions
+from viewcube.session import scratch_path
+from viewcube.sources.tables import read_table, scan_csv, split_rejected
 
 # Default run time stamped on conformed rows when a caller gives none.
 DEFAULT_RUN_TS = _dt.datetime(2026, 1, 15, 0, 0, 0)
@@ -43,6 +45,11 @@ def api_daily_charts(spark: SparkSession, base_dir: str) -> DataFrame:
     return pl.flatten_daily_charts(_payloads(spark, base_dir))
 
 
+def api_top_chart_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chart rows of stored top-chart responses under our platform names."""
+    return pl.flatten_top_charts(read_table(spark, base_dir, "top_chart_responses"), read_table(spark, base_dir, "platform_aliases"))
+
+
 def api_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Period-ranking rows from stored API responses."""
     return pl.flatten_rankings(_payloads(spark, base_dir))
@@ -85,20 +92,13 @@ def merge_title_details(spark: SparkSession, base_dir: str, table_path: str) ->
 
     The merge is a union with the existing table followed by the same
     latest-record selection, so replaying a batch, or merging batches in any
-    order, gives the same table. The merged result is checkpointed to the
-    shared checkpoint folder before it replaces the old files.
+    order, gives the same table. Readers see the old table until the new one is
+    complete; ``versions.read_current`` reads it.
     """
     new = pl.flatten_titles(_payloads(spark, base_dir))
-    try:
-        old = spark.read.parquet(table_path)
-        merged = pl.current_title_details(old.unionByName(new, allowMissingColumns=True))
-    except Exception as exc:  # first run: no table yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        merged = pl.current_title_details(new)
-    merged = merged.checkpoint(eager=True)
-    sinks.write_parquet(merged, table_path)
-    return table_path
+    old = versions.read_current(spark, table_path)
+    rows = new if old is None else old.unionByName(new, allowMissingColumns=True)
+    return versions.replace_table(pl.current_title_details(rows), table_path)
 
 
 # -------------------------------------------------------------------- pages
@@ -188,6 +188,35 @@ def chart_points_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     return ch.points_by_country(ch.dedup_best_record(conformed_charts(spark, base_dir)))
 
 
+def title_chart_careers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long and how well each title charted in each country."""
+    return ch.title_careers(ch.dedup_best_record(conformed_charts(spark, base_dir)))
+
+
+def chart_points_trend(spark: SparkSession, base_dir: str, threshold: float = 50.0) -> DataFrame:
+    """Quarter-over-quarter change of chart points, sharp moves flagged."""
+    return ch.points_trend(chart_points_by_country(spark, base_dir), threshold=threshold)
+
+
+def merged_chart_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of each source that the merged chart table keeps or replaces."""
+    keys = ["title_id", "collection_date", "country", "platform"]
+    feed = conformed_charts(spark, base_dir).withColumn("score", ch.best_record_score()).select(*keys, "score", "source", F.lit(0).alias("origin"), "seq")
+
+    def others(rows: DataFrame, day: str, source: str, origin: int, seq: Column) -> DataFrame:
+        return rows.select(
+            "title_id", F.col(day).alias("collection_date"), canonical_country(F.col("country")).alias("country"),
+            canonical_platform(blank_to_null(F.col("platform"))).alias("platform"),
+            (F.coalesce(F.col("points").cast("double"), F.lit(0.0)) / 1000.0 if "points" in rows.columns else F.lit(0.0)).alias("score"),
+            F.lit(source).alias("source"), F.lit(origin).alias("origin"), seq.alias("seq"),
+        )
+
+    html, no_seq = _pages(spark, base_dir), F.lit(None).cast("long")
+    api = others(api_daily_charts(spark, base_dir), "request_date", "api", 1, F.col("seq"))
+    pages = [others(rows, "collection_date", "pages", 2, no_seq) for rows in (pg.extract_chart_tables(html), pg.extract_chart_cards(html))]
+    return ch.source_accounting(ch.union_sources(feed, api, *pages))
+
+
 def daily_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days, countries, platforms and types of the fourth quarter of 2025
     with no chart data."""
@@ -231,6 +260,17 @@ def merge_chart_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return merged_chart_rows(spark, base_dir)
 
 
+def chart_csv_exchange(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Hand the conformed chart table over as CSV and return it as read back.
+
+    Rows whose text no longer fits the schema would be missing, so equal counts
+    and contents prove that a partner who reads the files sees the same table.
+    """
+    charts = conformed_charts(spark, base_dir)
+    path = sinks.write_csv(charts, out_path or scratch_path(spark, "chart_csv"))
+    return split_rejected(scan_csv(spark, path, charts.schema))[0]
+
+
 def run_merge_chart_sources(spark: SparkSession, base_dir: str, out_dir: str, run_ts=DEFAULT_RUN_TS) -> str:
     """Write the merged chart table, a CSV copy and its validation report."""
     table = f"{out_dir}/charts"

@@ -39,7 +39,7 @@ def match_titles(reported: DataFrame, titles: DataFrame) -> DataFrame:
 
 def engagement_truth_match(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every reported row with its catalogue title, if there is exactly one."""
-    return match_titles(read_engagement_workbooks(spark, base_dir), read_table(spark, base_dir, "title_master"))
+    return match_titles(read_engagement_workbooks(spark, base_dir).drop("views"), read_table(spark, base_dir, "title_master"))
 
 
 def run_engagement_truth_match(spark: SparkSession, base_dir: str, out_dir: str) -> str:

@@ -24,7 +24,7 @@ def stream_chart_ingest(spark: SparkSession, base_dir: str, table: str | None =
     table = table or f"{root}/table"
     checkpoint = checkpoint or f"{root}/checkpoint"
     ingest.ingest_charts(spark, base_dir, _schema(spark, base_dir), table, checkpoint, file_glob=FEED_GLOB)
-    return spark.read.parquet(table).select(*ingest.STREAM_COLUMNS)
+    return ingest.read_ingested_charts(spark, table, _schema(spark, base_dir))
 
 
 def stream_chart_dedup(spark: SparkSession, base_dir: str, table: str | None = None,

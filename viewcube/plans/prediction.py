@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcube.operators import lookups, predict
+from viewcube.operators.watchtime import weekly_us_views
 from viewcube.sources import params, sinks
 from viewcube.sources.tables import read_table
 
@@ -99,6 +100,21 @@ def predict_views_all_regions(spark: SparkSession, base_dir: str, as_of=AS_OF) -
     return predict_title_views(spark, base_dir, None, as_of)
 
 
+def weekly_prediction_backtest(spark: SparkSession, base_dir: str, region: str = REGION) -> DataFrame:
+    """Measured weeks against what the model would have predicted at the time."""
+    measured = weekly_us_views(read_table(spark, base_dir, "weekly_minutes"))
+    return predict.backtest_weeks(
+        measured.groupBy("title_uid", "period_start").agg(F.sum("us_views").alias("measured")),
+        read_table(spark, base_dir, "title_master"),
+        read_table(spark, base_dir, "seed_views"),
+        read_table(spark, base_dir, "market_context"),
+        load_genre_decay(spark, base_dir),
+        load_availability(spark, base_dir),
+        load_genre_affinity(spark, base_dir),
+        region,
+    )
+
+
 def prediction_report(spark: SparkSession, base_dir: str, region: str = REGION, as_of=AS_OF) -> DataFrame:
     """Count, total views, total hours and mean views of a prediction run."""
     return predict.prediction_summary(predict_title_views(spark, base_dir, region, as_of))

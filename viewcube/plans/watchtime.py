@@ -40,6 +40,16 @@ def weekly_views_by_territory(spark: SparkSession, base_dir: str) -> DataFrame:
     return wt.weekly_views_by_territory(read_table(spark, base_dir, "weekly_minutes"))
 
 
+def weekly_title_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly US views per title with change, week since release and rank."""
+    return wt.weekly_title_performance(read_table(spark, base_dir, "weekly_minutes"), read_table(spark, base_dir, "title_master"))
+
+
+def weekly_subscriber_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measured weeks that imply more views than subscribers can give."""
+    return wt.weekly_subscriber_audit(read_table(spark, base_dir, "weekly_minutes"))
+
+
 def ground_truth_by_priority(spark: SparkSession, base_dir: str) -> DataFrame:
     """One reported-hours figure per title from the most trusted source."""
     return wt.truth_by_priority(read_table(spark, base_dir, "reported_hours"))

@@ -66,10 +66,12 @@ def load_genre_decay(spark: SparkSession, docs: DataFrame) -> DataFrame:
             F.col("pos").alias("priority"),
         )
     )
-    defaults = spark.createDataFrame(
-        [(g, r, f, "default", -1) for g, r, f in DEFAULT_GENRE_DECAY],
-        "genre string, weekly_rate double, floor double, source string, priority int",
-    )
+    # Rows of a literal array: Spark knows that they are few and broadcasts them.
+    rows = F.array(*[
+        F.struct(F.lit(g).alias("genre"), F.lit(r).alias("weekly_rate"), F.lit(f).alias("floor"), F.lit("default").alias("source"), F.lit(-1).alias("priority"))
+        for g, r, f in DEFAULT_GENRE_DECAY
+    ])
+    defaults = spark.range(1).select(F.inline(rows))
     w = Window.partitionBy("genre").orderBy(F.desc("priority"))
     return (
         defaults.unionByName(file_rows)

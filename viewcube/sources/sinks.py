@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from viewcube.sources.tables import CSV_TIMESTAMP
+
 
 def cluster_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
     """Gather rows of the same output partition into few tasks before a
@@ -34,8 +36,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Overwrite ``path`` with a headered CSV copy of ``df``."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Overwrite ``path`` with a headered CSV copy of ``df``.
+
+    Quotes inside a field are doubled and white space is kept, so ``scan_csv``
+    reads back what was written. A file holds a bounded number of rows, as fields
+    with line breaks keep readers from splitting it.
+    """
+    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(**options, timestampFormat=CSV_TIMESTAMP, maxRecordsPerFile=1_000_000).csv(path)
     return path
 
 

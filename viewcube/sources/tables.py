@@ -11,24 +11,40 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def scan_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """The whole catalogue from Parquet, unsampled."""
-    return spark.read.parquet(path)
+REJECTED = "_rejected"
+NO_TEXT = "\0"  # read in place of a missing field, so that it differs from a quoted empty one
+
 
+def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Headered CSV; quoted fields may hold commas, quotes and line breaks.
+
+    Without a schema every column is read as text, so measures can be parsed
+    explicitly. With one, the text of a row that does not fit it is kept in the
+    column ``_rejected``, which is null for all others.
+    """
+    reader = spark.read.options(header=True, escape='"', multiLine=True, nullValue=NO_TEXT, timestampFormat=CSV_TIMESTAMP)
+    if schema is None:
+        return reader.csv(path)
+    text = StructType([*schema.fields, StructField(REJECTED, StringType())])
+    return reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=REJECTED).schema(text).csv(path)
 
-def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Headered CSV; quoted fields may hold commas. Without a schema every
-    column is read as text, so measures can be parsed explicitly."""
-    reader = spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
-    if schema:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+
+def split_rejected(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``scan_csv`` that fit their schema, and the text of the others.
+
+    The parsed rows are checkpointed, so the files are parsed once for both.
+    """
+    rows = rows.checkpoint()
+    return rows.where(F.col(REJECTED).isNull()).drop(REJECTED), rows.where(F.col(REJECTED).isNotNull()).select(REJECTED)
 
 
 def newest_file(spark: SparkSession, folder: str, glob: str = "*.parquet") -> str:

@@ -38,6 +38,13 @@ def landed_stream(spark: SparkSession, landing: str, schema: StructType, file_gl
     return reader.parquet(f"{landing.rstrip('/')}/{file_glob}")
 
 
+def read_ingested_charts(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The table that ``ingest_charts`` fills from files of ``schema``; no rows
+    if nothing has landed yet."""
+    conformed = conform_feed(spark.createDataFrame([], schema), F.current_timestamp())
+    return spark.read.schema(conformed.schema).parquet(table).select(*STREAM_COLUMNS)
+
+
 def ingest_charts(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
                   available_now: bool = True, file_glob: str = "*.parquet", max_files: int | None = None):
     """Conform landed chart files and append each to ``table`` once.
