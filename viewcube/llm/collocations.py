@@ -27,7 +27,7 @@ from viewcube.sources.tables import read_table
 LONGEST = 5
 CHUNK = 1 << 19  # bytes of text hashed at once; bounds the memory of a task
 TOGETHER = 1 << 20  # words counted at once before counts leave the task
-ROWS = 1_000_000  # suffixes sorted at once
+ROWS = 200_000  # suffixes sorted at once
 FILTER_BITS = 1 << 27  # most bits of the filter of frequent pairs: 16 MB
 
 BREAK = re.compile(rb"[.,;:!?\n\x0b\x0c\r]")
@@ -262,7 +262,7 @@ def mine_collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> Dat
         suffixes.where("text is not null").groupBy("w1", "w2", "lang").agg(F.sum("n").alias("a"), F.min("text").alias("text")).where(F.col("a") >= least),
         "frequent_pairs",
     )
-    longer = suffixes.where("w3 <> 0")
+    longer = suffixes.where("w3 <> 0").drop("lang", "text")
     groups = max(1, -(-longer.count() // ROWS))
     routed = longer.withColumn("route", F.pmod(F.xxhash64("w1", "w2", "w3"), F.lit(groups)))
     phrases = routed.groupBy("route").applyInPandas(_phrases(least), "words array<long>, a long")
