@@ -88,6 +88,7 @@ def test_toxic_texts_score_higher(spark):
     texts = [(i, prose(40) + (f" zgrub{rng.choice(WORDS)} zgrub{rng.choice(WORDS)}" if i % 4 == 0 else "")) for i in range(600)]
     docs = spark.createDataFrame([*texts, (900, None), (901, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)] + [(None, 1)], "doc_id long, toxic int")
+    docs = docs.selectExpr("*", "0 as toxic", "1 as fold")  # names that the operator uses itself
     rows = toxicity.score_toxicity(docs, labels).collect()
     held = [r for r in rows if r["held_out"] and r["doc_id"] < 600]
     assert len(held) > 60 and sum(r["predicted"] == int(r["doc_id"] % 4 == 0) for r in held) >= 0.95 * len(held)

@@ -102,7 +102,7 @@ def find_license_sentences(docs: DataFrame, sentences: dict[str, str], cues: str
     """
     known = F.array(*[F.lit(part) for part in sorted({part for parts in sentence_parts(sentences).values() for part in parts})])
     text = F.col("text")
-    readings = F.array(F.split(text, rf"\s*\n\s*|{SENTENCE_END}"), F.split(text, rf"{PARAGRAPH_END}|{SENTENCE_END}"))
+    readings = F.array(F.split(text, rf"\n|{SENTENCE_END}"), F.split(text, rf"{PARAGRAPH_END}|{SENTENCE_END}"))
     pieces = docs.where(F.rlike(text, F.lit(cues))).select("doc_id", F.explode(readings).alias("pieces"))
     words = pieces.select("doc_id", F.transform("pieces", plain_words).alias("words"))
     # Item numbers do not belong to a sentence.

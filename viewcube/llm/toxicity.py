@@ -164,7 +164,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     it. Without labels of both classes to learn from, every score is 0.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    learned = docs.join(known, "doc_id").withColumn("fold", fold_of(F.col("doc_id")))
+    learned = docs.select("doc_id", "text").join(known, "doc_id").withColumn("fold", fold_of(F.col("doc_id")))
     model = stage(log_ratios(letter_grams(learned.where("fold between 1 and 3").select("text", "toxic"))), "toxicity_model")
     units = docs.select("doc_id", unit_key().alias("unit"), "text")
     ratios = text_ratios(units, model)
