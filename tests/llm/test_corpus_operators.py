@@ -104,8 +104,8 @@ def test_text_ratios_come_from_whole_words(spark):
     texts = {"a": "Abab c, c abab. DÉ", "b": "c", "d": None, "e": "dé dé abab"}
     docs = spark.createDataFrame([*texts.items(), ("a", texts["a"])], "unit string, text string")
     model = spark.createDataFrame(list(ratio.items()), "key string, ratio double")
-    for common in (1, 2, toxicity.COMMON):
-        rows = toxicity.text_ratios(docs, model, common).collect()
+    for common, model_rows in ((1, 0), (2, 0), (toxicity.COMMON, 0), (toxicity.COMMON, toxicity.MODEL_ROWS)):
+        rows = toxicity.text_ratios(docs, model, common, model_rows).collect()
         assert sorted(r["unit"] for r in rows) == ["a", "a", "b", "d", "e"]
         for r in rows:
             words = [whole[w.strip(",.")] for w in (texts[r["unit"]] or "").lower().split()]

@@ -11,6 +11,11 @@ probability on labelled texts that the models have not seen.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -18,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcube.llm.common import stage, unit_doc_id, unit_key
+from viewcube.llm.words import STEP, mix
 from viewcube.sources.tables import read_table
 
 ORDER = 6
@@ -25,6 +31,7 @@ DISCOUNT = 0.75
 PAD, END = "\x01", "\x02"
 FOLDS = 5
 COMMON = 1_000_000
+MODEL_ROWS = 12_000_000  # letter runs that a task may hold, 12 bytes each
 WORD = r"[\p{L}\p{M}\p{N}_]+"
 FEATURES = ("mean_ratio", "peak_ratio", "log_words")
 
@@ -133,22 +140,109 @@ def word_ratios(words: DataFrame, model: DataFrame, common: int = COMMON) -> Dat
     return _gather(runs, "word", "gram", stage(grams, "run_ratios"), common).select("word", F.col("total").alias("ratio"))
 
 
-def text_ratios(docs: DataFrame, model: DataFrame, common: int = COMMON) -> DataFrame:
-    """``FEATURES`` per row of ``docs``, by its ``unit``.
-
-    Every different word is rated once, from all of its letters; texts then
-    look their words up. ``common`` bounds what a task holds of the ratios and
-    changes no result.
-    """
+def _hash_runs(letters: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``width`` letters."""
+    count = max(0, len(letters) - width + 1)
+    total = np.full(count, width, np.uint64)
+    for i in range(width):
+        total = mix((total + STEP) ^ letters[i : i + count])
+    return total
+
+
+def _letters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+
+
+def _hash_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Model rows with a hash in place of each key."""
+    for batch in batches:
+        keys, ratios = batch["key"].to_pylist(), batch["ratio"].to_numpy()
+        for width in (ORDER - 1, ORDER):
+            own = [i for i, key in enumerate(keys) if len(key) == width]
+            hashes = _hash_runs(_letters("".join(keys[i] for i in own)), width)[::width].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(ratios[own].astype(np.float32))], ["key", "ratio"])
+
+
+def _look_up(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> np.ndarray:
+    """The ratio of each hash, NaN where the model has none."""
+    keys, ratios = table
+    if not len(keys):
+        return np.full(len(hashes), np.nan)
+    at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+    return np.where(keys[at] == hashes, ratios[at], np.nan).astype(float)
+
+
+def _rate_words(words: list[str], table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Log-likelihood ratio of each word, the sum over its letters."""
+    if not words:
+        return np.zeros(0)
+    lead = PAD * (ORDER - 1)
+    letters = _letters("".join(f"{lead}{word}{END}" for word in words))
+    value = _look_up(table, _hash_runs(letters, ORDER))
+    unseen = np.isnan(value)
+    value[unseen] = np.nan_to_num(_look_up(table, _hash_runs(letters[:-1], ORDER - 1)[unseen]))
+    value[letters[ORDER - 1 :] == ord(PAD)] = 0.0  # runs across two words
+    length = np.fromiter(map(len, words), int, len(words)) + ORDER
+    return np.add.reduceat(value, np.cumsum(length) - length)
+
+
+def _rate_texts(table: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sum and peak of the word ratios of each text, and its number of words."""
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch["words"].flatten().dictionary_encode()
+            different = words.dictionary.to_pylist()
+            code = words.indices.to_numpy()
+            filled = np.array([word != "" for word in different], bool)[code]
+            ratio = np.where(filled, _rate_words(different, table.value)[code], 0.0)
+            sizes = batch["words"].value_lengths().to_numpy()
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            peak = np.zeros(len(sizes))
+            np.maximum.at(peak, text, ratio)
+            columns = [np.bincount(text, ratio, len(sizes)), peak, np.bincount(text, filled, len(sizes)).astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([batch["unit"], *map(pa.array, columns)], ["unit", "total", "peak", "words"])
+
+    return rate
+
+
+def _rate_in_place(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """Rate the words of each text where it is read, with the whole model at hand."""
+    rows = model.mapInArrow(_hash_keys, "key long, ratio float").toArrow()
+    keys, ratios = rows["key"].to_numpy().view(np.uint64), rows["ratio"].to_numpy()
+    order = np.argsort(keys)
+    table = docs.sparkSession.sparkContext.broadcast((keys[order], ratios[order]))
+    words = docs.select("unit", _words(F.coalesce("text", F.lit(""))).alias("words"))
+    return words.mapInArrow(_rate_texts(table), "unit string, total double, peak double, words long")
+
+
+def _rate_by_join(docs: DataFrame, model: DataFrame, common: int) -> DataFrame:
+    """Rate every different word of the corpus once; texts then look their words up."""
     text = F.coalesce(F.col("text"), F.lit(""))
     tokens = docs.select("unit", F.explode(_words(text)).alias("word")).where("word <> ''")
     words = stage(tokens.groupBy("word").agg(F.count("*").alias("uses")), "words")
     rated = stage(words.join(word_ratios(words, model, common), "word"), "word_ratios")
     found = _gather(tokens, "unit", "word", rated, common)
     sizes = docs.select("unit", F.regexp_count(text, F.lit(WORD)).alias("words"))
-    whole = sizes.join(found, "unit", "left").select(
+    # Rows with equal id and text share a unit, so their words were added up together.
+    return sizes.join(found, "unit", "left").select(
+        "unit", (F.col("total") / F.col("n") * F.col("words")).alias("total"), "peak", "words"
+    )
+
+
+def text_ratios(docs: DataFrame, model: DataFrame, common: int = COMMON, model_rows: int = MODEL_ROWS) -> DataFrame:
+    """``FEATURES`` per row of ``docs``, by its ``unit``.
+
+    A word's ratio always comes from all of its letters. A model of at most
+    ``model_rows`` rows is sent to every task, and no word is shuffled. A
+    larger one is joined with the corpus's different words, and ``common``
+    bounds what a task then holds of the ratios. Neither bound changes a result
+    beyond rounding.
+    """
+    rated = _rate_in_place(docs, model) if model.count() <= model_rows else _rate_by_join(docs, model, common)
+    whole = rated.select(
         "unit",
-        F.coalesce(F.col("total") / F.col("n"), F.lit(0.0)).alias("mean_ratio"),
+        F.coalesce(F.col("total") / F.nullif("words", F.lit(0)), F.lit(0.0)).alias("mean_ratio"),
         F.greatest("peak", F.lit(0.0)).alias("peak_ratio"),
         F.log1p("words").alias("log_words"),
     )
