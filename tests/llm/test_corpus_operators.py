@@ -83,6 +83,54 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert {r["doc_id"] for r in decontaminate.drop_leaks(docs, benchmark).collect()} == {2, 3, 4}
 
 
+def _plain_tiles(text, item):
+    """Greedy string tiling that tries every pair of positions."""
+    used, tiles = [set(), set()], []
+    while True:
+        best = []
+        for j in range(len(item)):
+            for i in range(len(text)):
+                n = 0
+                while i + n < len(text) and j + n < len(item) and text[i + n] == item[j + n] and i + n not in used[0] and j + n not in used[1]:
+                    n += 1
+                best.append((-n, j, i))
+        n, j, i = min(best, default=(0, 0, 0))
+        if -n < decontaminate.SHORTEST:
+            return tiles
+        used[0].update(range(i, i - n))
+        used[1].update(range(j, j - n))
+        tiles.append(-n)
+
+
+def test_tiling_and_leaks_equal_brute_force(spark):
+    # Few different words, so that texts and items repeat themselves a lot.
+    made = random.Random(5)
+    texts = [made.choices("abc" if i % 2 else "abcdefgh", k=made.randint(0, 40)) for i in range(40)]
+    items = [made.choices("abc" if i % 2 else "abcdefgh", k=made.randint(3, 25)) for i in range(12)]
+    texts += [items[0] + items[1], ["a", "b"] * 6]
+    items += [["a", "b"] * 6, ["a"] * 12]
+    wanted = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            tiles = _plain_tiles(text, item)
+            codes = [np.array([ord(w) for w in words], np.uint64) for words in (text, item)]
+            assert decontaminate.greedy_tiles(*codes) == tiles
+            if len(item) >= 5 and sum(tiles) >= 0.6 * len(item):
+                wanted[d, i] = (pytest.approx(sum(tiles) / len(item)), len(tiles))
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["coverage"], r["tiles"]) for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    assert found == wanted and (len(texts) - 1, len(items) - 2) in found
+
+
+def test_repeated_wording_is_tiled_in_little_memory():
+    same = np.ones(50_000, np.uint64)
+    assert decontaminate.greedy_tiles(same, same[:20_000]) == [20_000]
+    blocks = np.concatenate([np.append(same[:6], i) for i in range(2, 3000)]).astype(np.uint64)
+    other = np.concatenate([np.append(same[:6], i) for i in range(5000, 8000)]).astype(np.uint64)
+    assert decontaminate.greedy_tiles(blocks, other) == [6] * 2998
+
+
 def test_toxic_texts_score_higher(spark):
     # Made-up insults: forms of one stem that clean texts never use.
     texts = [(i, prose(40) + (f" zgrub{rng.choice(WORDS)} zgrub{rng.choice(WORDS)}" if i % 4 == 0 else "")) for i in range(600)]

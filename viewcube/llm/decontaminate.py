@@ -30,14 +30,28 @@ def _free(marked: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(total[width:] == total[:-width])
 
 
-def _matches(text: np.ndarray, item: np.ndarray, used: list[np.ndarray], width: int) -> list[tuple[int, int]]:
-    """Equal unmarked runs of ``width`` words, found by their Karp-Rabin hashes."""
+def _matches(text: np.ndarray, item: np.ndarray, used: list[np.ndarray], width: int) -> Iterator[tuple[int, int]]:
+    """Equal unmarked runs of ``width`` words, found by their Karp-Rabin hashes.
+
+    Runs are paired one by one in order of their position, so wording that
+    repeats a thousand times in both does not yield a million pairs. ``used``
+    is read again for every pair, as the caller marks the words it takes.
+    """
     at_text, at_item = _free(used[0], width), _free(used[1], width)
     hash_text, hash_item = runs(text, width)[at_text], runs(item, width)[at_item]
     order = np.argsort(hash_text, kind="stable")
     low = np.searchsorted(hash_text[order], hash_item, "left")
     high = np.searchsorted(hash_text[order], hash_item, "right")
-    return [(int(at_text[order[k]]), int(i)) for i, a, b in zip(at_item, low, high, strict=True) for k in range(a, b)]
+    following: dict[int, int] = {}  # first text run of each hash that may still be free
+    for j, a, b in zip(at_item.tolist(), low.tolist(), high.tolist(), strict=True):
+        if a == b or used[1][j] or used[1][j + width - 1]:
+            continue
+        k = following.get(a, a)
+        while k < b and (used[0][at_text[order[k]]] or used[0][at_text[order[k]] + width - 1]):
+            k += 1
+        following[a] = k
+        if k < b:
+            yield int(at_text[order[k]]), j
 
 
 def greedy_tiles(text: np.ndarray, item: np.ndarray, shortest: int = SHORTEST) -> list[int]:
@@ -60,9 +74,8 @@ def greedy_tiles(text: np.ndarray, item: np.ndarray, shortest: int = SHORTEST) -
             return tiles
         longest = low
         for i, j in _matches(text, item, used, longest):
-            if not used[0][i : i + longest].any() and not used[1][j : j + longest].any():
-                used[0][i : i + longest] = used[1][j : j + longest] = True
-                tiles.append(longest)
+            used[0][i : i + longest] = used[1][j : j + longest] = True
+            tiles.append(longest)
 
 
 def _has_match(text: np.ndarray, item: np.ndarray, used: list[np.ndarray], width: int) -> bool:
@@ -73,7 +86,7 @@ def _has_match(text: np.ndarray, item: np.ndarray, used: list[np.ndarray], width
 def _hash_items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         words = word_hashes(batch["text"])
-        seeds = [np.unique(runs(w, SHORTEST)).view(np.int64) for w in words]
+        seeds = [runs(w, SHORTEST).view(np.int64) for w in words]
         yield pd.DataFrame({"item": batch["item"], "words": [w.view(np.int64) for w in words], "seeds": seeds})
 
 
@@ -145,12 +158,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.6)
         texts.mapInPandas(_shared_runs(_seed_filter(items)), "unit string, text array<long>, seeds array<long>"),
         "shared_runs",
     ).dropDuplicates(["unit"])
-    seeds = items.select("item", F.size("words").alias("length"), F.explode("seeds").alias("seed"))
+    # A tile lies in shared runs, and each place of a run in the item covers five words at most.
+    seeds = (
+        items.select("item", F.size("words").alias("length"), F.explode("seeds").alias("seed"))
+        .groupBy("item", "length", "seed").agg(F.count("*").alias("places"))
+    )
     pairs = (
         shared.select("unit", F.explode("seeds").alias("seed"))
         .join(seeds, "seed")
         .groupBy("unit", "item", "length")
-        .agg(F.count("*").alias("common"))
+        .agg(F.sum("places").alias("common"))
         .where(F.col("common") * SHORTEST >= min_coverage * F.col("length"))
         .select("unit", "item")
     )
