@@ -1,16 +1,18 @@
 """Find secrets in text by pattern and by novelty.
 
 Passwords, access keys and long hexadecimal strings are found by pattern. A
-secret without such a shape still stands out: it stands near a word such as
-"secret" or "key", and it does not compress. Its novelty is the number of
-bytes it adds to the compressed text around it, with zstandard primed by the
-identifiers that the corpus uses most. Names, paths and repeated words cost
-few bytes there; random strings cost about as much as they hold.
+secret without such a shape still stands out: a word such as "secret" or "key"
+stands before or after it, and it does not compress. Its novelty is the number
+of bytes it adds to the compressed text around it, with zstandard primed by the
+identifiers and words that the corpus uses most. Names, paths and repeated words
+cost few bytes there; random strings cost about as much as they hold, whether
+they are made of digits, letters or both.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,23 +30,26 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 # Whole runs of 32 or more are what remains of all runs after the length test.
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 SENSITIVE = re.compile(rf"(?i:{KEYWORDS}|credential|private|bearer|auth|signature|\bkey)", re.ASCII)
-# Words alone are no candidates: a digit must be among the characters.
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]{0,64}[0-9])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 # An identifier is a name that something is assigned to.
 IDENTIFIER = r"[A-Za-z_](?<![A-Za-z0-9_][A-Za-z_])([A-Za-z0-9_]*+)(?=[\"']?\x20{0,4}[:=])"
+# Words shorter than a candidate: a secret with copies must not explain itself.
+NAME = r"(?<![A-Za-z0-9])[A-Za-z][A-Za-z0-9]{3,14}+(?![A-Za-z0-9])"
 DICTIONARY_BYTES = 16_384
-REACH = 80
+REACH = 200  # characters between a sensitive word and a secret, on either side
 
 
 def identifier_dictionary(docs: DataFrame, size: int = DICTIONARY_BYTES) -> bytes:
-    """The identifiers that save most bytes over all texts, best last.
+    """The names that save most bytes over all texts, best last.
 
-    Counts cover every document; only the chosen names, at most ``size``
+    Names are identifiers and, in texts with a sensitive word, all words. Counts cover every document; only the chosen names, at most ``size``
     bytes of them, reach the caller. That is the fixed size of a zstandard
     dictionary, not a limit on what is counted.
     """
+    sensitive = F.rlike("text", F.lit(SENSITIVE.pattern))
+    found = [F.regexp_extract_all("text", F.lit(pattern), F.lit(0)) for pattern in (NAME, IDENTIFIER)]
     names = (
-        docs.select(F.explode(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0))).alias("name"))
+        docs.select(F.explode(F.when(sensitive, F.concat(*found)).otherwise(found[1])).alias("name"))
         .where(F.length("name").between(4, 64))
         .groupBy("name")
         .agg(F.count("*").alias("uses"))
@@ -61,14 +66,19 @@ def identifier_dictionary(docs: DataFrame, size: int = DICTIONARY_BYTES) -> byte
 
 
 def novelty(value: str, around: str, dictionary: bytes) -> float:
-    """Compressed bytes that ``value`` adds to its surroundings, per byte."""
-    prime = dictionary + b" " + around.encode("utf-8", "replace")
+    """Compressed bytes that ``value`` adds to its surroundings, per byte.
+
+    Case is ignored, so that the parts of joinedNames match plain words.
+    """
+    context = around.lower().encode("utf-8", "replace")
+    prime = dictionary.lower() + b" " + context
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        19, source_size=len(prime) + len(context) + len(value), strategy=zstandard.STRATEGY_BTULTRA, min_match=3, write_content_size=False
+    )
     packer = zstandard.ZstdCompressor(
-        level=3, dict_data=zstandard.ZstdCompressionDict(prime, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
-        write_content_size=False,
+        compression_params=settings, dict_data=zstandard.ZstdCompressionDict(prime, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     )
-    data = value.encode()
-    return (len(packer.compress(around.encode("utf-8", "replace") + data)) - len(packer.compress(around.encode("utf-8", "replace")))) / len(data)
+    return (len(packer.compress(context + value.lower().encode())) - len(packer.compress(context))) / len(value)
 
 
 def secret_spans(text: str, dictionary: bytes, min_novelty: float) -> list[tuple[int, int, str]]:
@@ -77,21 +87,28 @@ def secret_spans(text: str, dictionary: bytes, min_novelty: float) -> list[tuple
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    base, seen = list(spans), 0
-    for cue in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(cue.end(), seen), cue.end() + REACH):
-            whole = CANDIDATE.match(text, m.start())
-            start, end = whole.span()
-            seen = end
-            if any(s < end and start < e for s, _, e in base):
-                continue
-            around = text[max(0, start - REACH) : start] + text[end : end + REACH]
-            if novelty(whole.group(), around, dictionary) >= min_novelty:
-                spans.append((start, 3, end))
+    cues = [(m.start(), m.end()) for m in SENSITIVE.finditer(text)]
+    if not cues:
+        return sorted(spans)
+    starts, ends = [s for s, _ in cues], [e for _, e in cues]
+    base, passed = sorted((s, e) for s, _, e in spans), 0
+    for m in CANDIDATE.finditer(text):
+        start, end = m.span()
+        # The first cue that ends within reach before the string must start within reach after it.
+        near = bisect_left(ends, start - REACH)
+        if near == len(cues) or starts[near] > end + REACH:
+            continue
+        while passed < len(base) and base[passed][1] <= start:
+            passed += 1
+        if passed < len(base) and base[passed][0] < end:
+            continue
+        around = text[max(0, start - REACH) : start] + text[end : end + REACH]
+        if novelty(m.group(), around, dictionary) >= min_novelty:
+            spans.append((start, 3, end))
     return sorted(spans)
 
 
-def find_secrets(docs: DataFrame, min_novelty: float = 0.7, dictionary: bytes | None = None) -> DataFrame:
+def find_secrets(docs: DataFrame, min_novelty: float = 0.85, dictionary: bytes | None = None) -> DataFrame:
     """``doc_id`` and ``secrets`` (start, end, kind, in order) per document.
 
     A null text holds none. Rows stay one to one, repeated ones included.

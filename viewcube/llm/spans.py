@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<start:int,end:int,kind:string,value:string>>"
+BLOCK = 512
 
 
 def match_spans(text: Column, pattern: str | Column, kind: str, needs: str | None = None) -> Column:
@@ -21,6 +22,8 @@ def match_spans(text: Column, pattern: str | Column, kind: str, needs: str | Non
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     values = F.regexp_extract_all(text, pattern, F.lit(0))
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value"))
+    found = F.filter(pairs, lambda p: p["value"].isNotNull())
+    empty = F.array().cast(SPANS)
 
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
@@ -28,9 +31,19 @@ def match_spans(text: Column, pattern: str | Column, kind: str, needs: str | Non
         span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    empty = F.array().cast(SPANS)
+    def add_block(done: Column, block: Column) -> Column:
+        own = F.aggregate(block, F.struct(done["at"].alias("at"), empty.alias("spans")), add)
+        return F.struct(own["at"].alias("at"), F.concat(done["spans"], own["spans"]).alias("spans"))
+
+    def cut(pairs: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(BLOCK))
+        return F.transform(firsts, lambda first: F.slice(pairs, first, F.lit(BLOCK)))
+
+    # Adding to a list copies it, so long lists are built from blocks. The list
+    # of one element makes Spark search the text once, not once a block.
+    blocks = F.transform(F.array(found), cut)[0]
     begin = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    found = F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()), begin, add, lambda done: done["spans"])
+    found = F.aggregate(blocks, begin, add_block, lambda done: done["spans"])
     worth = F.rlike(text, pattern) if needs is None else F.contains(text, F.lit(needs)) & F.rlike(text, pattern)
     return F.when(worth, found).otherwise(empty)
 
