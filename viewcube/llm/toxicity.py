@@ -32,6 +32,7 @@ PAD, END = "\x01", "\x02"
 FOLDS = 5
 COMMON = 1_000_000
 MODEL_ROWS = 12_000_000  # letter runs that a task may hold, 12 bytes each
+LABEL_ROWS = 4_000_000  # labels sent to every executor, about 32 bytes each; more are joined by a shuffle
 WORD = r"[\p{L}\p{M}\p{N}_]+"
 FEATURES = ("mean_ratio", "peak_ratio", "log_words")
 
@@ -258,8 +259,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     it. Without labels of both classes to learn from, every score is 0.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    learned = docs.select("doc_id", "text").join(known, "doc_id").withColumn("fold", fold_of(F.col("doc_id")))
-    model = stage(log_ratios(letter_grams(learned.where("fold between 1 and 3").select("text", "toxic"))), "toxicity_model")
+    known = stage(known, "known_labels")
+    taught = known.where(fold_of(F.col("doc_id")).between(1, FOLDS - 2))
+    if taught.count() <= LABEL_ROWS:
+        taught = F.broadcast(taught)  # saves a shuffle of the texts
+    learned = docs.select("doc_id", "text").join(taught, "doc_id").select("text", "toxic")
+    model = stage(log_ratios(letter_grams(learned)), "toxicity_model")
     units = docs.select("doc_id", unit_key().alias("unit"), "text")
     ratios = text_ratios(units, model)
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
