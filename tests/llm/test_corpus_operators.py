@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -212,3 +213,30 @@ def test_empty_tables_give_no_rows(spark):
         source_mix.mix_documents(docs), vector_search.top_matches(vector_search.whole_vectors(vectors), F.lit(True)),
     ):
         assert result.count() == 0
+
+def test_bitmaps_refuse_no_similar_pair():
+    """Blocks against exact comparison, over sizes that need folded bitmaps."""
+    rng = np.random.default_rng(3)
+    sets = []
+    for size in [1, 2, 7, 8, 9, 60, 64, 70, 500, 513, 600]:
+        base = rng.integers(0, 2**63, size, dtype=np.uint64)
+        for share in [1.0, 0.95, 0.9, 0.85, 0.8, 0.6, 0.3]:
+            kept = base[: max(1, round(share * size))]
+            sets.append(np.unique(np.append(kept, rng.integers(0, 2**63, rng.integers(0, 1 + size // 12), dtype=np.uint64))))
+    texts = pd.DataFrame({"node": range(len(sets)), "root": [i // 2 for i in range(len(sets))], "total": [len(s) for s in sets]})
+    texts["bits"] = [near_dedup.bitmap(s) for s in sets]
+    texts["part"] = texts["node"] % 3
+
+    def similar(i, j):
+        common = len(np.intersect1d(sets[i], sets[j]))
+        return common >= 0.8 * (len(sets[i]) + len(sets[j]) - common)
+
+    pairs = [(i, j) for i in range(len(sets)) for j in range(i) if i // 2 != j // 2]
+    exact = {p for p in pairs if similar(*p)}
+    found = []
+    for low in range(3):
+        for high in range(low, 3):
+            block = near_dedup._matches_in_block(texts[texts["part"].isin([low, high])], 0.8)
+            found += [(max(p), min(p)) for p in zip(block["node"], block["center"], strict=True)]
+    assert len(found) == len(set(found)) and exact and exact <= set(found) <= set(pairs)
+    assert len(found) < 1.5 * len(exact)  # and most others are refused

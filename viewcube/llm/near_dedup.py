@@ -8,15 +8,16 @@ scatter thus fills all coordinates, instead of one hash per coordinate.
 
 Signatures are cut into bands, and texts that share a band may be similar.
 A bucket does not expand into all pairs: its texts are compared with its most
-central one, then with a few other members. At last, all members that no chain
-of links joins are compared, save pairs whose rarest shingles rule it out. So a link is missed only where two
-similar texts share no band at all (one pair in 2,000 at a similarity of 0.8).
-The comparison itself is exact.
+central one, then with a few other members. At last, members that no chain of
+links joins are compared block by block inside tasks. These blocks hold bitmaps
+of the shingles, which rule out most pairs for certain; only the others become
+rows and are compared exactly. So a link is missed only where two similar texts
+share no band at all (one pair in 2,000 at a similarity of 0.8).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,6 +34,7 @@ BANDS, ROWS = 32, 7
 MATES = 3
 FIRST_RANK = 1 / 16
 TOGETHER = 256  # texts sketched at once; bounds the memory of a task
+BLOCK_TEXTS, BLOCK_BYTES = 1000, 1 << 22  # bitmaps that a task compares with as many others
 
 
 @lru_cache(maxsize=256)
@@ -96,9 +98,9 @@ def signatures(sets: list[np.ndarray], weights: list[np.ndarray] | None = None,
 
 
 def band_hashes(names: np.ndarray) -> np.ndarray:
-    """One hash per band of each signature."""
+    """One hash per band of each signature; equal hashes mean the same band."""
     bands = names.reshape(-1, BANDS, ROWS)
-    total = np.zeros(bands.shape[:2], np.uint64)
+    total = np.tile(np.arange(BANDS, dtype=np.uint64), (len(bands), 1))
     for row in range(ROWS):
         total = mix((total + STEP) ^ bands[:, :, row])
     return total.view(np.int64)
@@ -118,8 +120,52 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sets = [shingle_set(words).view(np.int64) for words in word_hashes(batch["text"])]
-        yield pd.DataFrame({"node": batch["node"], "shingles": sets})
+        sets = [shingle_set(words) for words in word_hashes(batch["text"])]
+        yield pd.DataFrame(
+            {"node": batch["node"], "shingles": [s.view(np.int64) for s in sets], "total": [len(s) for s in sets], "bits": [bitmap(s) for s in sets]}
+        )
+
+
+def bitmap(shingles: np.ndarray) -> bytes:
+    """A bit per hash value, 8 to 16 times as many bits as shingles. The size is
+    a power of two, so a larger bitmap folds to the size of a smaller one."""
+    size = max(64, 1 << (8 * len(shingles) - 1).bit_length()) if len(shingles) else 64
+    flags = np.zeros(size, bool)
+    flags[(shingles & np.uint64(size - 1)).astype(np.int64)] = True
+    return np.packbits(flags, bitorder="little").tobytes()
+
+
+def _folded(bits: Iterable[bytes], size: int) -> np.ndarray:
+    """One row of 64-bit words per bitmap, each folded to ``size`` bytes."""
+    return np.stack([np.bitwise_or.reduce(np.frombuffer(b, np.uint64).reshape(-1, size // 8), axis=0) for b in bits])
+
+
+def _can_match(one: np.ndarray, total: int, others: np.ndarray, totals: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether texts can be similar, judged by bitmaps of equal size.
+
+    Each bit that only one text has stands for a shingle that the other lacks.
+    This bounds the common shingles from above, so no similar pair is refused.
+    """
+    both = np.bitwise_count(others & one).sum(axis=1, dtype=np.int64)
+    own = total - (int(np.bitwise_count(one).sum()) - both)
+    common = np.minimum(own, totals - (np.bitwise_count(others).sum(axis=1, dtype=np.int64) - both))
+    return common >= threshold * (total + totals - common) - 1e-9
+
+
+def _promising(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """``pairs`` without those whose bitmaps rule out a similarity of ``threshold``."""
+
+    @F.pandas_udf("boolean")
+    def can_match(bits: pd.Series, total: pd.Series, other: pd.Series, other_total: pd.Series) -> pd.Series:
+        found = []
+        for a, n, b, m in zip(bits, total, other, other_total, strict=True):
+            size = min(len(a), len(b))
+            found.append(_can_match(_folded([a], size)[0], n, _folded([b], size), np.array([m]), threshold)[0])
+        return pd.Series(found, dtype=bool)
+
+    near = shingles.select("node", "total", "bits")
+    far = near.toDF("center", "other_total", "other")
+    return pairs.join(near, "node").join(far, "center").where(can_match("bits", "total", "other", "other_total")).select("node", "center")
 
 
 def similar_pairs(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
@@ -140,6 +186,12 @@ def similar_pairs(pairs: DataFrame, shingles: DataFrame, threshold: float) -> Da
     )
 
 
+def _few_pairs(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """``similar_pairs`` for pairs that name few of the texts: only these are shuffled."""
+    ends = pairs.select("node").union(pairs.select("center"))
+    return stage(similar_pairs(pairs, shingles.join(ends, "node", "left_semi").select("node", "shingles"), threshold), "links")
+
+
 def _centers(members: DataFrame, bucket: list[str]) -> DataFrame:
     """The member of each bucket with the highest degree."""
     top = members.groupBy(bucket).agg(F.max(F.struct("degree", "node", "root")).alias("top"))
@@ -149,55 +201,54 @@ def _centers(members: DataFrame, bucket: list[str]) -> DataFrame:
 def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Members of the buckets that still hold several components."""
     rooted = members.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    ends = rooted.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    kept = rooted.join(ends.select("band", "bucket"), ["band", "bucket"], "left_semi")
-    return stage(kept.select("band", "bucket", "node", "degree", "root"), "open_members")
+    ends = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    kept = rooted.join(ends.select("bucket"), "bucket", "left_semi")
+    return stage(kept.select("bucket", "node", "degree", "root"), "open_members")
 
 
-def _rare_shingles(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
-    """The rarest shingles of each member, as far as a similar text must share one.
+def _matches_in_block(texts: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Pairs of different components whose bitmaps allow a similarity of ``threshold``.
 
-    Order the shingles of all texts from rare to common. If two texts must have
-    ``k`` shingles in common, they share one of the first ``total - k + 1`` of
-    each. ``k`` is at least ``threshold * total``, and for the shorter text of a
-    pair ``2 * threshold / (1 + threshold) * total``: its fewer shingles are
-    marked ``early``. Shingles of a single text come first and lead to no other
-    text, so only those behind them are returned; ``shared`` counts the others.
+    ``texts`` holds one part of a bucket, compared with itself, or two, compared
+    with each other.
     """
-    own = shingles.join(members.select("node", "root").distinct(), "node")
-    each = own.select("node", "root", F.size("shingles").alias("total"), F.explode("shingles").alias("shingle"))
-    common = each.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    ranked = each.join(common, "shingle").groupBy("node", "root", "total").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("known"))
-    shared = F.size("known")
-    last = shared - F.ceil(threshold * F.col("total") - 1e-6)
-    early = shared - F.ceil(2 * threshold / (1 + threshold) * F.col("total") - 1e-6)
-    rare = F.slice(F.col("known")["shingle"], F.lit(1), F.greatest(F.lit(0), last + 1).cast("int"))
-    placed = ranked.select("node", "root", "total", shared.alias("shared"), early.alias("early"), F.posexplode(rare).alias("place", "shingle"))
-    return placed.select("shingle", "node", "root", "total", "shared", (F.col("place") <= F.col("early")).alias("early"))
+    texts = texts.sort_values("total", ignore_index=True)
+    sizes, totals = texts["bits"].str.len().to_numpy(), texts["total"].to_numpy()
+    nodes, roots, parts = (texts[c].to_numpy() for c in ("node", "root", "part"))
+    across = parts.min() != parts.max()
+    found, partners = [], np.zeros(len(texts), int)
+    for size in np.unique(sizes):
+        first, last = np.searchsorted(sizes, [size, size + 1])
+        end = np.searchsorted(totals, totals[last - 1] / threshold + 1e-6, "right")
+        rows = _folded(texts["bits"].iloc[first:end], size)
+        for i in range(first, last):
+            stop = np.searchsorted(totals, totals[i] / threshold + 1e-6, "right")
+            later = np.arange(i + 1, stop)
+            later = later[(roots[later] != roots[i]) & ((parts[later] != parts[i]) | (not across))]
+            later = later[_can_match(rows[i - first], totals[i], rows[later - first], totals[later], threshold)]
+            found.append(nodes[later])
+            partners[i] = len(later)
+    return pd.DataFrame({"node": np.concatenate(found), "center": np.repeat(nodes, partners)})
 
 
 def _unjoined_pairs(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of members in different components that can still be similar.
+    """All pairs that share a bucket but no component and can still be similar.
 
-    Such a pair shares one of its rarest shingles, which texts around a common
-    passage do not. The centers are the holders of a shingle outside its largest
-    component, so a group that is joined but for a few texts yields few pairs,
-    however large it is. Pairs whose shared shingles are too few are left out.
+    A bucket is dealt into parts of bounded size, and every two parts meet in
+    one task. Only promising pairs leave it.
     """
-    rare = stage(_rare_shingles(members, shingles, threshold), "rare_shingles")
-    parts = rare.groupBy("shingle", "root").agg(F.count("*").alias("size")).groupBy("shingle")
-    largest = parts.agg(F.max(F.struct("size", "root"))["root"].alias("largest"), F.count("*").alias("roots")).where("roots > 1").drop("roots")
-    centers = rare.join(largest, "shingle").where("root <> largest")
-    centers = centers.toDF("shingle", "center", "center_root", "center_total", "center_shared", "center_early", "largest")
-    both = F.col("total") + F.col("center_total")
-    return (
-        rare.join(centers, "shingle")
-        .where("root <> center_root and (root = largest or node < center)")
-        .where("(early and total <= center_total) or (center_early and center_total <= total)")
-        .where(F.least("total", "center_total", "shared", "center_shared") * (1 + threshold) >= threshold * both - 1e-6)
-        .select("node", "center")
-        .distinct()
-    )
+    known = stage(members.select("bucket", "node", "root").join(shingles.select("node", "total", "bits"), "node"), "open_bitmaps")
+    load = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.octet_length("bits")) / BLOCK_BYTES)
+    parts = known.groupBy("bucket").agg(F.ceil(load).cast("int").alias("parts"))
+    dealt = known.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    met = met.select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "node", "root", "total", "bits")
+
+    def compare(texts: pd.DataFrame) -> pd.DataFrame:
+        return _matches_in_block(texts, threshold)
+
+    pairs = met.groupBy("bucket", "low", "high").applyInPandas(compare, "node long, center long")
+    return pairs.select(F.least("node", "center").alias("node"), F.greatest("node", "center").alias("center")).distinct()
 
 
 def _rooted(docs: DataFrame, threshold: float) -> DataFrame:
@@ -211,32 +262,33 @@ def _rooted(docs: DataFrame, threshold: float) -> DataFrame:
         "sketches",
     )
     nodes = sketch.groupBy("node").agg(F.min("unit").alias("unit"), F.min("bands").alias("bands"))
-    banded = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
-    shared = banded.groupBy("band", "bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stage(banded.join(shared, ["band", "bucket"]), "buckets")
+    banded = nodes.select("node", F.explode("bands").alias("bucket"))
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = stage(banded.join(shared, "bucket"), "buckets")
     central = members.groupBy("node").agg(F.sum("size").alias("degree"))
-    open_members = stage(members.join(central, "node").select("band", "bucket", "node", "degree", F.col("node").alias("root")), "open_members")
+    open_members = stage(members.join(central, "node").select("bucket", "node", "degree", F.col("node").alias("root")), "open_members")
 
     wanted = central.select("node").join(nodes.select("node", "unit"), "node")
     wanted = stage(wanted, "compared_texts").withColumnRenamed("unit", "_unit")
     chosen = texts.join(wanted, F.col("unit") == F.col("_unit")).select("node", "text").dropDuplicates(["node"])
-    shingles = stage(chosen.mapInPandas(_shingles, "node long, shingles array<long>"), "shingles")
+    shingles = stage(chosen.mapInPandas(_shingles, "node long, shingles array<long>, total long, bits binary"), "shingles")
 
     # First every text meets one center, that of its largest bucket, which joins
     # most groups. What is still apart then meets a few other members of each of
     # its buckets. Few texts are left for the comparison with all others.
-    largest = members.groupBy("node").agg(F.max(F.struct("size", "band", "bucket")).alias("b")).select("node", "b.band", "b.bucket")
-    pairs = largest.join(_centers(open_members, ["band", "bucket"]), ["band", "bucket"]).where("node <> center").select("node", "center")
+    largest = members.groupBy("node").agg(F.max(F.struct("size", "bucket")).alias("b")).select("node", "b.bucket")
+    pairs = largest.join(_centers(open_members, ["bucket"]), "bucket").where("node <> center").select("node", "center")
     links = stage(similar_pairs(pairs, shingles, threshold), "links")
     open_members = _apart(open_members, connected_components(links.toDF("a", "b")))
     turns = F.explode(F.sequence(F.lit(1), F.lit(MATES)))
-    mates = open_members.select("*", turns.alias("turn")).withColumn("degree", F.xxhash64("turn", "band", "node"))
-    bucket = ["turn", "band", "bucket"]
+    mates = open_members.select("*", turns.alias("turn")).withColumn("degree", F.xxhash64("turn", "bucket", "node"))
+    bucket = ["turn", "bucket"]
     met = mates.join(_centers(mates, bucket), bucket).where("root <> center_root").select("node", "center").distinct()
-    links = links.unionByName(stage(similar_pairs(met, shingles, threshold), "links"))
+    met = stage(_promising(met, shingles, threshold), "promising_pairs")
+    links = links.unionByName(_few_pairs(met, shingles, threshold))
     roots = connected_components(links.toDF("a", "b"))
     rest = stage(_unjoined_pairs(_apart(open_members, roots), shingles, threshold), "unjoined_pairs")
-    last = stage(similar_pairs(rest, shingles, threshold), "links")
+    last = _few_pairs(rest, shingles, threshold)
     if not last.isEmpty():
         roots = connected_components(links.unionByName(last).toDF("a", "b"))
     groups = sketch.select("node", "unit", "doc_id")
