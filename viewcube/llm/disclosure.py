@@ -111,11 +111,8 @@ def disclosing_terms(texts: DataFrame, threshold: float = 0.9) -> DataFrame:
         .where("seen > 1")
     )
     together = stage(together, "terms_with_entities")
-    term_docs = (
-        texts.select(F.explode(_terms(F.lower("text"))).alias("term")).where(LONG_ENOUGH)
-        .join(together.select("term").distinct(), "term", "left_semi")
-        .groupBy("term").agg(F.count("*").alias("with_term"))
-    )
+    # Counted before the join below, so that each task shuffles a term once, not once a document.
+    term_docs = texts.select(F.explode(_terms(F.lower("text"))).alias("term")).where(LONG_ENOUGH).groupBy("term").agg(F.count("*").alias("with_term"))
     total = texts.agg(F.count("*").alias("total"))
     information = F.log2(F.col("total") / F.col("with_entity"))
     independent = F.col("seen") * F.greatest("with_term", "both") / F.col("both")
