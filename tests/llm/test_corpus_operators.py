@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from viewcube.llm import decontaminate, near_dedup, source_mix, toxicity, vector_search
+from viewcube.llm.common import sent_if_few
 from viewcube.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, source string, copy string"
@@ -39,6 +40,35 @@ def test_one_row_of_each_class_stays(spark):
     ]
 
 
+def test_texts_stay_in_place_where_few_are_copies(spark, capsys):
+    one, two = prose(100), prose(100)
+    docs = spark.createDataFrame([(1, one), (2, two), (2, two), (3, one), (8, None)], "doc_id long, text string")
+    bound = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the keys were too many for Spark's own bound
+    try:
+        kept = near_dedup.drop_near_duplicates(docs)
+        kept.explain()
+        plan = capsys.readouterr().out
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 8]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", bound)
+
+
+def test_long_lists_of_keys_are_joined_by_a_shuffle(spark, capsys):
+    keys, docs = spark.range(5), spark.range(3, 9)
+    bound = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for limit, join in ((5, "BroadcastHashJoin"), (4, "SortMergeJoin")):
+            kept = docs.join(sent_if_few(keys, limit), "id", "left_anti")
+            kept.explain()
+            assert join in capsys.readouterr().out
+            assert sorted(r["id"] for r in kept.collect()) == [5, 6, 7, 8]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", bound)
+
+
 def test_loose_copies_are_classed_by_every_similar_pair(spark):
     # Made-up texts: copies of one text with ever more words replaced, so that
     # many share a band with the others but only some are similar enough.

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from viewcube.session import scratch_path
 
+SENT_ROWS = 2_000_000  # keys of documents held by every executor, about 100 bytes each
+
 
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
@@ -20,6 +22,15 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sent_if_few(rows: DataFrame, limit: int = SENT_ROWS) -> DataFrame:
+    """``rows`` of a written table, sent to every executor if at most ``limit``.
+
+    Texts joined with them then stay where they are. Spark's own bound is far
+    lower than a list of keys may grow before it costs more than moving texts.
+    """
+    return F.broadcast(rows) if rows.count() <= limit else rows
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and leave every other letter as it is."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewcube.llm.common import stage, unit_doc_id, unit_key
+from viewcube.llm.common import sent_if_few, stage, unit_doc_id, unit_key
 from viewcube.llm.components import connected_components
 from viewcube.llm.words import STEP, mix, shingle_set, word_hashes
 from viewcube.sources.tables import read_table
@@ -269,7 +269,7 @@ def _rooted(docs: DataFrame, threshold: float) -> DataFrame:
     open_members = stage(members.join(central, "node").select("bucket", "node", "degree", F.col("node").alias("root")), "open_members")
 
     wanted = central.select("node").join(nodes.select("node", "unit"), "node")
-    wanted = stage(wanted, "compared_texts").withColumnRenamed("unit", "_unit")
+    wanted = sent_if_few(stage(wanted, "compared_texts").withColumnRenamed("unit", "_unit"))
     chosen = texts.join(wanted, F.col("unit") == F.col("_unit")).select("node", "text").dropDuplicates(["node"])
     shingles = stage(chosen.mapInPandas(_shingles, "node long, shingles array<long>, total long, bits binary"), "shingles")
 
@@ -317,10 +317,11 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     units = stage(units, "near_duplicate_units")
     first = units.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "unit"))["unit"].alias("first"))
     spare = units.join(first, "root").where("unit <> first").select(F.col("unit").alias("_unit"))
-    kept = docs.join(stage(spare, "near_duplicates"), unit_key() == F.col("_unit"), "left_anti")
+    kept = docs.join(sent_if_few(stage(spare, "near_duplicates")), unit_key() == F.col("_unit"), "left_anti")
     repeated = stage(units.where("rows > 1").select(F.col("unit").alias("_unit")), "repeated_rows")
     if repeated.isEmpty():
         return kept
+    repeated = sent_if_few(repeated)
     once = kept.join(repeated, unit_key() == F.col("_unit")).dropDuplicates(["_unit"]).drop("_unit")
     return kept.join(repeated, unit_key() == F.col("_unit"), "left_anti").unionByName(once)
 
