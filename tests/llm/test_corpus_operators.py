@@ -174,6 +174,22 @@ def test_toxic_texts_score_higher(spark):
     assert all(r["score"] < 0.5 for r in rows if r["doc_id"] >= 900) and len(rows) == 602
 
 
+def test_texts_stay_in_place_where_few_are_toxic(spark, capsys):
+    # Labels and texts are made up for the test.
+    docs = spark.createDataFrame([(i, "vile scum" if i % 2 else "a calm day") for i in range(40)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) as toxic")
+    bound = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the keys were too many for Spark's own bound
+    try:
+        kept = toxicity.drop_toxic(docs, labels)
+        kept.explain()
+        plan = capsys.readouterr().out
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert {r["doc_id"] for r in kept.collect()} == set(range(0, 40, 2))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", bound)
+
+
 def test_text_ratios_come_from_whole_words(spark):
     # Made-up words and ratios: "abab" has letters of many contexts, "c" of one.
     pad, end = toxicity.PAD, toxicity.END

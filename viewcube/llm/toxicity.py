@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewcube.llm.common import stage, unit_doc_id, unit_key
+from viewcube.llm.common import sent_if_few, stage, unit_doc_id, unit_key
 from viewcube.llm.words import STEP, mix
 from viewcube.sources.tables import read_table
 
@@ -286,7 +286,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those predicted toxic."""
     toxic = score_toxicity(docs, labels).where("predicted = 1").select(F.col("unit").alias("_unit")).distinct()
-    return docs.join(stage(toxic, "toxic_documents"), unit_key() == F.col("_unit"), "left_anti")
+    return docs.join(sent_if_few(stage(toxic, "toxic_documents")), unit_key() == F.col("_unit"), "left_anti")
 
 
 def toxicity_report(spark: SparkSession, base_dir: str) -> DataFrame:
