@@ -1,9 +1,12 @@
 """Operators that compare or weigh whole texts, on rows built by the tests."""
 
 import random
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,6 +177,23 @@ def test_toxic_texts_score_higher(spark):
     assert all(r["score"] < 0.5 for r in rows if r["doc_id"] >= 900) and len(rows) == 602
 
 
+def test_memory_of_a_task_does_not_grow_with_its_batch():
+    # Made-up words, each of them once.
+    texts = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(4000)]
+    words = pa.RecordBatch.from_arrays([pa.array(map(str, range(4000))), pa.array([t.split() for t in texts])], ["unit", "words"])
+    table = SimpleNamespace(value=(np.zeros(0, np.uint64), np.zeros(0, np.float32)))
+    frame = pd.DataFrame({"unit": range(4000), "text": texts})
+    leaks = decontaminate._shared_runs(np.zeros(decontaminate.FILTER_WORDS, np.uint64))
+    for task, most in ((toxicity._rate_texts(table)(iter([words])), 50_000_000), (leaks(iter([frame])), 15_000_000)):
+        tracemalloc.start()
+        try:
+            rows = sum(len(part) if isinstance(part, pd.DataFrame) else part.num_rows for part in task)
+            assert tracemalloc.get_traced_memory()[1] < most
+        finally:
+            tracemalloc.stop()
+        assert rows in (0, 4000)
+
+
 def test_texts_stay_in_place_where_few_are_toxic(spark, capsys):
     # Labels and texts are made up for the test.
     docs = spark.createDataFrame([(i, "vile scum" if i % 2 else "a calm day") for i in range(40)], "doc_id long, text string")

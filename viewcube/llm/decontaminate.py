@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcube.llm.common import stage, unit_doc_id, unit_key
-from viewcube.llm.words import runs, word_hashes
+from viewcube.llm.words import portions, runs, word_hashes
 from viewcube.sources.tables import read_table
 
 SHORTEST = 5
@@ -84,7 +84,7 @@ def _has_match(text: np.ndarray, item: np.ndarray, used: list[np.ndarray], width
 
 
 def _hash_items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in portions(batches):
         words = word_hashes(batch["text"])
         seeds = [runs(w, SHORTEST).view(np.int64) for w in words]
         yield pd.DataFrame({"item": batch["item"], "words": [w.view(np.int64) for w in words], "seeds": seeds})
@@ -107,7 +107,7 @@ def _shared_runs(table: np.ndarray):
     """Keep the words that lie in a run which may be a seed; 0 marks a gap."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in portions(batches):
             units, kept, seeds = [], [], []
             for unit, words in zip(batch["unit"], word_hashes(batch["text"]), strict=True):
                 hashes = runs(words, SHORTEST)

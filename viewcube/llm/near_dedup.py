@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from viewcube.llm.common import sent_if_few, stage, unit_doc_id, unit_key
 from viewcube.llm.components import connected_components
-from viewcube.llm.words import STEP, mix, shingle_set, word_hashes
+from viewcube.llm.words import STEP, mix, portions, shingle_set, word_hashes
 from viewcube.sources.tables import read_table
 
 BANDS, ROWS = 32, 7
@@ -107,19 +107,17 @@ def band_hashes(names: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for start in range(0, len(batch), TOGETHER):
-            part = batch.iloc[start : start + TOGETHER]
-            sets = [shingle_set(words) for words in word_hashes(part["text"])]
-            bands = np.full(len(part), None, object)
-            filled = [i for i, s in enumerate(sets) if len(s)]
-            for i, row in zip(filled, band_hashes(signatures([sets[i] for i in filled])), strict=True):
-                bands[i] = row
-            yield pd.DataFrame({"unit": part["unit"], "bands": bands})
+    for part in portions(batches, TOGETHER):
+        sets = [shingle_set(words) for words in word_hashes(part["text"])]
+        bands = np.full(len(part), None, object)
+        filled = [i for i, s in enumerate(sets) if len(s)]
+        for i, row in zip(filled, band_hashes(signatures([sets[i] for i in filled])), strict=True):
+            bands[i] = row
+        yield pd.DataFrame({"unit": part["unit"], "bands": bands})
 
 
 def _shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in portions(batches, TOGETHER):
         sets = [shingle_set(words) for words in word_hashes(batch["text"])]
         yield pd.DataFrame(
             {"node": batch["node"], "shingles": [s.view(np.int64) for s in sets], "total": [len(s) for s in sets], "bits": [bitmap(s) for s in sets]}

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcube.llm.common import sent_if_few, stage, unit_doc_id, unit_key
-from viewcube.llm.words import STEP, mix
+from viewcube.llm.words import STEP, TOGETHER, mix
 from viewcube.sources.tables import read_table
 
 ORDER = 6
@@ -33,6 +33,7 @@ FOLDS = 5
 COMMON = 1_000_000
 MODEL_ROWS = 12_000_000  # letter runs that a task may hold, 12 bytes each
 LABEL_ROWS = 4_000_000  # labels sent to every executor, about 32 bytes each; more are joined by a shuffle
+RATED = 10_000  # words rated at once; each letter takes about 100 bytes meanwhile
 WORD = r"[\p{L}\p{M}\p{N}_]+"
 FEATURES = ("mean_ratio", "peak_ratio", "log_words")
 
@@ -175,6 +176,8 @@ def _look_up(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> np.nda
 
 def _rate_words(words: list[str], table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Log-likelihood ratio of each word, the sum over its letters."""
+    if len(words) > RATED:
+        return np.concatenate([_rate_words(words[i : i + RATED], table) for i in range(0, len(words), RATED)])
     if not words:
         return np.zeros(0)
     lead = PAD * (ORDER - 1)
@@ -194,15 +197,18 @@ def _rate_texts(table: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterat
         for batch in batches:
             words = batch["words"].flatten().dictionary_encode()
             different = words.dictionary.to_pylist()
-            code = words.indices.to_numpy()
-            filled = np.array([word != "" for word in different], bool)[code]
-            ratio = np.where(filled, _rate_words(different, table.value)[code], 0.0)
-            sizes = batch["words"].value_lengths().to_numpy()
-            text = np.repeat(np.arange(len(sizes)), sizes)
-            peak = np.zeros(len(sizes))
-            np.maximum.at(peak, text, ratio)
-            columns = [np.bincount(text, ratio, len(sizes)), peak, np.bincount(text, filled, len(sizes)).astype(np.int64)]
-            yield pa.RecordBatch.from_arrays([batch["unit"], *map(pa.array, columns)], ["unit", "total", "peak", "words"])
+            filled = np.array([word != "" for word in different], bool)
+            ratio = np.where(filled, _rate_words(different, table.value), 0.0)
+            code, sizes = words.indices.to_numpy(), batch["words"].value_lengths().to_numpy()
+            ends = np.cumsum(sizes)
+            for start in range(0, len(sizes), TOGETHER):
+                own = sizes[start : start + TOGETHER]
+                used = code[ends[start] - sizes[start] : ends[start + len(own) - 1]]
+                text = np.repeat(np.arange(len(own)), own)
+                peak = np.zeros(len(own))
+                np.maximum.at(peak, text, ratio[used])
+                columns = [np.bincount(text, ratio[used], len(own)), peak, np.bincount(text, filled[used], len(own)).astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([batch["unit"].slice(start, len(own)), *map(pa.array, columns)], ["unit", "total", "peak", "words"])
 
     return rate
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 
 WORD = re.compile(r"\w+")
 STEP = np.uint64(0x9E3779B97F4A7C15)
+TOGETHER = 1000  # texts cut into words at once; their words take many times the room of the texts
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -18,6 +20,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def portions(batches: Iterator[pd.DataFrame], size: int = TOGETHER) -> Iterator[pd.DataFrame]:
+    """The same rows, at most ``size`` at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            yield batch.iloc[start : start + size]
+
+
 def word_hashes(texts: pd.Series) -> list[np.ndarray]:
     """One array of word hashes per text, case ignored; null texts are empty."""
     words = [WORD.findall(text.lower()) if text else [] for text in texts]
