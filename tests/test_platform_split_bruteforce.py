@@ -105,3 +105,8 @@ def test_platform_reconciliation_follows_its_rules(spark, small):
         assert got[k][:2] == (c, p)
         assert got[k][2] == pytest.approx(diff, rel=1e-12, abs=1e-12)
         assert got[k][3] == ("pass" if diff < 5 else "fail")
+
+
+def test_a_territory_row_looks_up_its_platforms_once(spark, small, capsys):
+    cube.platform_cube_all_years(spark, small).explain()
+    assert "Generate inline(_parts" in capsys.readouterr().out

@@ -195,6 +195,8 @@ def allocate_platforms(by_country: DataFrame, genres: DataFrame, shares: DataFra
     country is looked up as itself when the document has shares for it, else
     as 'ROW'. The table is written first: from its file size Spark sees that it
     can be broadcast, so territory rows are not shuffled by country and genre.
+    It holds the platforms of a country and genre in one list, so a territory row
+    looks them up once.
     """
     rows = by_country if "genre" in by_country.columns else by_country.join(genres, "title_uid", "left")
     known = normalized_shares(shares).select(F.col("country").alias("_known")).distinct()
@@ -211,14 +213,16 @@ def allocate_platforms(by_country: DataFrame, genres: DataFrame, shares: DataFra
         genre_keys.withColumn("_k", F.lit(1)).join(F.broadcast(share_countries), "_k")
         .select(F.explode("_countries").alias("country"), "genre")
     )
-    split = staged(platform_split_table(pairs, shares, affinity), "platform_split")
-    split = split.select(F.col("country").alias("_c"), F.col("genre").alias("_gk"), "platform", "percent")
+    part = F.struct("platform", "percent", (F.col("percent") / F.lit(100.0)).alias("_part"))
+    split = platform_split_table(pairs, shares, affinity).groupBy("country", "genre").agg(F.collect_list(part).alias("_parts"))
+    split = staged(split, "platform_split").select(F.col("country").alias("_c"), F.col("genre").alias("_gk"), "_parts")
     rows = rows.join(F.broadcast(known), F.upper(F.col("country")) == F.col("_known"), "left").withColumn(
         "_eff", F.when(F.col("_known").isNotNull(), F.col("_known")).otherwise(F.lit("ROW"))
     )
     j = rows.join(split, (F.col("_eff") == F.col("_c")) & F.col("genre").eqNullSafe(F.col("_gk")), "inner")
+    j = j.select("title_uid", "year", "period", "country", "views", F.inline("_parts"))
     return j.select("title_uid", "year", "period", "country", "platform", "percent",
-                    (F.col("views") * (F.col("percent") / F.lit(100.0))).try_cast("bigint").alias("views"))
+                    (F.col("views") * F.col("_part")).try_cast("bigint").alias("views"))
 
 
 def allocate_platforms_flat(by_country: DataFrame, shares: DataFrame) -> DataFrame:
